@@ -1,0 +1,6 @@
+-- Every category with its row count and unsigned total.
+SELECT c.id, c.name, c.type, COUNT(t.id) AS transaction_count,
+       CAST(COALESCE(SUM(t.amount), 0) AS DECIMAL(22,2)) AS total_amount
+FROM categories c LEFT JOIN ledger_transactions t ON t.category_id = c.id
+GROUP BY c.id, c.name, c.type
+ORDER BY transaction_count, c.name

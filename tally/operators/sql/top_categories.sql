@@ -1,0 +1,15 @@
+-- Each user's three highest-spend category names, ties sharing a rank.
+WITH sums AS (
+  SELECT u.id AS user_id, u.name AS user_name, c.name AS category_name, SUM(t.amount) AS total_spent
+  FROM ledger_transactions t
+  JOIN accounts a ON a.id = t.account_id
+  JOIN users u ON u.id = a.user_id
+  JOIN categories c ON c.id = t.category_id
+  WHERE t.type = 'expense'
+  GROUP BY u.id, u.name, c.name
+), ranked AS (
+  SELECT *, RANK() OVER (PARTITION BY user_id ORDER BY total_spent DESC) AS spend_rank FROM sums
+)
+SELECT user_name, category_name, CAST(total_spent AS DECIMAL(22,2)) AS total_spent, CAST(spend_rank AS INTEGER) AS spend_rank
+FROM ranked WHERE spend_rank <= 3
+ORDER BY user_name, spend_rank

@@ -1,0 +1,9 @@
+-- Categorised transactions of the users sharing user 2's exact email.
+SELECT u.name AS user_name, a.name AS account_name, c.name AS category_name,
+       t.type AS transaction_type, t.amount, t.transaction_date
+FROM users u
+JOIN accounts a ON a.user_id = u.id
+JOIN ledger_transactions t ON t.account_id = a.id
+JOIN categories c ON c.id = t.category_id
+WHERE u.email = (SELECT email FROM users WHERE id = 2)
+ORDER BY t.transaction_date DESC
