@@ -60,6 +60,8 @@ def duck(root: str, tables=("users", "accounts", "categories", "ledger_transacti
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, float):
@@ -70,18 +72,16 @@ def norm(v):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return norm(tuple(v))
     return v
 
 
 def rows_of(df) -> list[tuple]:
-    return [norm(tuple(r)) for r in df.collect()]
+    return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
 def same_rows(spark_rows, duck_rows) -> tuple[bool, str]:
     a = sorted(spark_rows, key=repr)
-    b = sorted((norm(tuple(r)) for r in duck_rows), key=repr)
+    b = sorted((tuple(norm(x) for x in r) for r in duck_rows), key=repr)
     if a == b:
         return True, ""
     sa, sb = set(a), set(b)
