@@ -33,7 +33,8 @@ EMAIL_PATTERN = r"^[^@\s]+@[^@\s.][^@\s]*\.[^@\s]*[^@\s.]\z"
 Rule = tuple[str, Column]
 
 
-def _errors(obj_ok: Column, rules: Sequence[Rule]) -> Column:
+def errors_of(obj_ok: Column, rules: Sequence[Rule]) -> Column:
+    """The codes of the broken rules in order, or ['malformed'] without an object body."""
     codes = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(code))
                                       for code, c in rules]))
     return F.when(obj_ok, codes).otherwise(F.array(F.lit(MALFORMED)))
@@ -120,7 +121,7 @@ def with_errors(df: DataFrame, rules: Callable[[Body, Column], list[Rule]],
     """Add `errors` to routed requests; `extra` rules are appended in order."""
     b = Body(F.col("obj"), F.col("sent"))
     partial = F.col("action") == "patch"
-    return df.withColumn("errors", _errors(F.col("obj").isNotNull(), [*rules(b, partial), *extra]))
+    return df.withColumn("errors", errors_of(F.col("obj").isNotNull(), [*rules(b, partial), *extra]))
 
 
 def validate_transactions(requests: DataFrame) -> DataFrame:

@@ -49,3 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of `job` under the shared folder."""
     return f"{shared_dir(spark)}/tally/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise `df` under the shared folder and continue from the copy.
+
+    Used where one decision table feeds several outputs, so the decisions are
+    computed once and survive the loss of the executors that computed them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
