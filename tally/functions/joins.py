@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table really is small.
+_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether `df` has at most `max_rows` rows.
+
+    Runs one bounded count (`limit(max_rows + 1)`), so it never scans more than
+    `max_rows + 1` rows of a large table; the answer is remembered per
+    DataFrame object."""
+    if df not in _checked:
+        _checked[df] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[df]
+
 
-    The check runs one bounded count (`limit(max_rows + 1)`), so it never scans
-    more than `max_rows + 1` rows of a large table.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       base: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast of `df` only after checking it (or the table it is a
+    projection of, `base`) is small; otherwise leave the join to the planner."""
+    if is_small(base if base is not None else df, max_rows):
         return F.broadcast(df)
     return df

@@ -118,7 +118,7 @@ def account_owners(ledger: Ledger, prefix: str) -> DataFrame:
 
 
 def _categories(ledger: Ledger) -> DataFrame:
-    return broadcast_if_small(ledger.categories.select(F.col("id").alias("_cat_id"),
+    return broadcast_if_small(base=ledger.categories, df=ledger.categories.select(F.col("id").alias("_cat_id"),
                                                        F.col("type").alias("_cat_type")))
 
 

@@ -40,7 +40,7 @@ def labelled_transactions(ledger: Ledger, transfer_label: str = TRANSFER_LABEL)
     category name, or `transfer_label` when no category matches."""
     a = ledger.accounts.select(F.col("id").alias("_aid"), F.col("name").alias("account_name"),
                                F.col("type").alias("account_type"))
-    c = broadcast_if_small(ledger.categories.select(F.col("id").alias("_cid"),
+    c = broadcast_if_small(base=ledger.categories, df=ledger.categories.select(F.col("id").alias("_cid"),
                                                     F.col("name").alias("_cname")))
     t = ledger.transactions
     return (t.join(a, t.account_id == a._aid, "inner")
@@ -70,7 +70,7 @@ def user_activity(ledger: Ledger, email: str) -> DataFrame:
     a = ledger.accounts.select(F.col("id").alias("_aid"), F.col("user_id").alias("_owner"),
                                F.col("name").alias("account_name"))
     ua = u.join(a, u._uid == a._owner, "inner")
-    c = broadcast_if_small(ledger.categories.select(F.col("id").alias("_cid"),
+    c = broadcast_if_small(base=ledger.categories, df=ledger.categories.select(F.col("id").alias("_cid"),
                                                     F.col("name").alias("category_name")))
     t = ledger.transactions
     return (t.join(ua, t.account_id == ua._aid, "inner")
@@ -88,7 +88,7 @@ def spend_by_category(ledger: Ledger) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("transaction_count"),
                 F.sum("amount").alias("total_spent"),
                 F.max("amount").alias("largest_single_expense")))
-    c = broadcast_if_small(ledger.categories.select(F.col("id").alias("_cid"),
+    c = broadcast_if_small(base=ledger.categories, df=ledger.categories.select(F.col("id").alias("_cid"),
                                                     F.col("name").alias("category_name")))
     return (per.join(c, per.category_id == c._cid, "inner")
             .select("category_name",
@@ -179,7 +179,7 @@ def top_categories(ledger: Ledger, k: int = 3) -> DataFrame:
     filter is planned as a per-group limit (WindowGroupLimit)."""
     t = ledger.transactions.where(F.col("type") == "expense")
     per = t.groupBy("account_id", "category_id").agg(F.sum("amount").alias("s"))
-    c = broadcast_if_small(ledger.categories.select(F.col("id").alias("_cid"),
+    c = broadcast_if_small(base=ledger.categories, df=ledger.categories.select(F.col("id").alias("_cid"),
                                                     F.col("name").alias("category_name")))
     a = ledger.accounts.select(F.col("id").alias("_aid"), F.col("user_id").alias("_uid"))
     u = ledger.users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))

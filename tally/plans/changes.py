@@ -83,3 +83,10 @@ def delete_categories_job(spark: SparkSession, root: str, out: str | None = None
 
 def recalculate_requested_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return _run(spark, root, E.recalculate_requested, "recalculate_requested", out=out)
+
+
+def apply_request_log_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay every transaction request of the log in seq order and publish
+    the changed rows, moved balances, statuses and rejects together."""
+    from tally.operators.replay import apply_request_log
+    return _run(spark, root, apply_request_log, "apply_request_log", batch_time(), out=out)

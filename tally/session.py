@@ -52,9 +52,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise `df` under the shared folder and continue from the copy.
+    """Write `df` as Parquet under the shared folder and continue from the copy.
 
     Used where one decision table feeds several outputs, so the decisions are
-    computed once and survive the loss of the executors that computed them."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    computed once (a reliable `checkpoint()` would compute an unpersisted plan
+    twice: once for the action, once for the write) and survive the loss of
+    the executors that computed them."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tally/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
