@@ -286,4 +286,5 @@ def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime) ->
     return ChangeResult(new, statuses.select("seq", "status", "id", "account_id", "reasons"), rejected,
                         {"ledger_transactions_replaced": after_rows,
                          "ledger_transactions_changed_ids": changed_ids.withColumnRenamed("_cid", "id"),
-                         "accounts_changed": moved})
+                         "accounts_changed": moved,
+                         "account_deltas": deltas})
