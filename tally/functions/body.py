@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # JSON white space around a document (space, tab, line feed, carriage return).
 _JSON_OBJECT_TEXT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*\z"
 
+# Largest magnitude a DECIMAL(12,2) holds.
+MONEY_MAX = "9999999999.99"
+
 # Variant scalar type names that hold JSON numbers.
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_KINDS = ("DOUBLE", "FLOAT")
@@ -76,6 +79,15 @@ class Body:
         return F.when(self.is_number(name),
                       F.try_variant_get(self.obj, f"$.{name}", "decimal(38,10)"))
 
+    def money(self, name: str) -> Column:
+        """The member as DECIMAL(12,2) when it is a JSON number that fits
+        exactly (at most two decimals, within the column's range), else null.
+        Rows with other amounts are rejected by validation; this keeps the
+        cast of those rows from failing the whole job."""
+        n = self.number(name)
+        fits = (F.abs(n) <= F.lit(MONEY_MAX).cast("decimal(38,10)")) & (n == F.round(n, 2))
+        return F.when(fits, n.cast("decimal(12,2)"))
+
     def positive_id(self, name: str, accept_numeric_string: bool = True) -> Column:
         """The member as a positive BIGINT when it is an integral JSON number
         above 0, or (optionally) a string of digits naming one; else null."""

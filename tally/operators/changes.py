@@ -156,7 +156,7 @@ def _new_transaction(b: Body, now: Column) -> list[Column]:
         b.positive_id("account_id").alias("account_id"),
         b.positive_id("category_id").alias("category_id"),
         b.string("type").alias("type"),
-        b.number("amount").cast(MONEY).alias("amount"),
+        b.money("amount").alias("amount"),
         b.string("description").alias("description"),
         parse_calendar_date(b.string("transaction_date")).alias("transaction_date"),
         now.cast(T.TimestampNTZType()).alias("created_at"),
@@ -236,7 +236,7 @@ def amend_transactions(ledger: Ledger, requests: DataFrame) -> ChangeResult:
         F.when(sent_value("account_id"), b.positive_id("account_id")).otherwise(old["account_id"]).alias("m_account_id"),
         F.when(sent("category_id"), b.positive_id("category_id")).otherwise(old["category_id"]).alias("m_category_id"),
         F.when(sent_value("type"), b.string("type")).otherwise(old["type"]).alias("m_type"),
-        F.when(sent("amount"), b.number("amount").cast(MONEY)).otherwise(old["amount"]).alias("m_amount"),
+        F.when(sent("amount"), b.money("amount")).otherwise(old["amount"]).alias("m_amount"),
         F.when(sent("description"), b.string("description")).otherwise(old["description"]).alias("m_description"),
         F.when(sent("transaction_date"), parse_calendar_date(b.string("transaction_date")))
         .otherwise(old["transaction_date"]).alias("m_transaction_date"),

@@ -29,7 +29,6 @@ from tally.operators.changes import (TX_COLUMNS, ChangeResult, _categories, _del
                                      invalid_reasons, is_invalid, reason, route_requests)
 from tally.operators.ids import assign_ids
 from tally.operators.requests import errors_of, transaction_rules
-from tally.schema import MONEY
 from tally.session import cut_lineage
 
 EVENT_FIELDS = ["kind", "seq", "id", "actor_id", "admin", "s_account", "s_category", "s_type", "s_amount",
@@ -208,7 +207,7 @@ def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime) ->
         (sv("type") & ~b.is_null("type")).alias("s_type"), sv("amount").alias("s_amount"),
         sv("description").alias("s_description"), sv("transaction_date").alias("s_date"),
         b.positive_id("account_id").alias("v_account"), b.positive_id("category_id").alias("v_category"),
-        b.string("type").alias("v_type"), b.number("amount").cast(MONEY).alias("v_amount"),
+        b.string("type").alias("v_type"), b.money("amount").alias("v_amount"),
         b.string("description").alias("v_description"),
         parse_calendar_date(b.string("transaction_date")).alias("v_date"))
     pstatus, preasons = decide([
