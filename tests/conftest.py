@@ -87,3 +87,16 @@ def same_rows(spark_rows, duck_rows) -> tuple[bool, str]:
     sa, sb = set(a), set(b)
     return False, (f"spark {len(a)} rows, sql {len(b)} rows; only spark: {list(sa - sb)[:3]}; "
                    f"only sql: {list(sb - sa)[:3]}")
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of `rows` (tuples in declared column order) with a declared schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def small_ledger(spark, users=(), accounts=(), categories=(), transactions=()):
+    """A ledger built from literal rows, for exact cases."""
+    from tally import schema as S
+    from tally.ledger import Ledger
+    return Ledger(frame(spark, S.USERS, list(users)), frame(spark, S.ACCOUNTS, list(accounts)),
+                  frame(spark, S.CATEGORIES, list(categories)), frame(spark, S.TRANSACTIONS, list(transactions)))
