@@ -5,6 +5,7 @@ from tally.ledger import read_ledger, read_requests
 from tally.operators.ids import assign_ids
 from tally.operators.search import serve_search_requests
 
+
 def test_search_answers_do_not_depend_on_salting(spark, sf001):
     ledger, requests = read_ledger(spark, sf001), read_requests(spark, sf001)
     plain = sorted(map(tuple, serve_search_requests(ledger, requests).collect()))
@@ -13,6 +14,7 @@ def test_search_answers_do_not_depend_on_salting(spark, sf001):
     assert plain == salted
     assert any(r[1] == "ok" and r[2] > 0 for r in plain)
 
+
 def test_ids_follow_seq_across_buckets(spark):
     rows = spark.createDataFrame([(s,) for s in (5, 1, 9, 40, 41, 7, 100, 3)], "seq long")
     got = [(r.seq, r.id) for r in assign_ids(rows, 1000, bucket=8).orderBy("seq").collect()]
