@@ -60,3 +60,26 @@ def test_stream_login_audit_equals_batch(spark, sf0001, tmp_path):
     batch = flag_excess_attempts(spark.read.schema(S.LOGIN_ATTEMPTS).parquet(f"{sf0001}/login_attempts.parquet"))
     want = {tuple(r) for r in batch.collect()}
     assert got == want
+
+
+def test_stream_ingest_equals_one_replay(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from tally.ledger import read_ledger, read_requests
+    from tally.operators.replay import apply_request_log
+    from tally.streaming.ingest import read_statuses, start_stream_ingest
+
+    files = _split(spark, sf0001, "api_requests", str(tmp_path), 3, "seq")
+    live = tmp_path / "live"
+    table = str(live / "api_requests.parquet")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _feed(files[:1], table)
+    start_stream_ingest(spark, sf0001, str(live), out, ck, files_per_batch=1).awaitTermination()
+    _feed(files[1:], table)
+    start_stream_ingest(spark, sf0001, str(live), out, ck, files_per_batch=1).awaitTermination()
+    got = {(r.seq, r.status, r.id) for r in read_statuses(spark, out).collect()}
+
+    whole = apply_request_log(read_ledger(spark, sf0001), read_requests(spark, sf0001),
+                              dt.datetime(2026, 12, 31))
+    want = {(r.seq, r.status, r.id) for r in whole.status.collect()}
+    assert got == want
