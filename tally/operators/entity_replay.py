@@ -1,0 +1,359 @@
+"""Replaying the mixed user, account and category request log in seq order.
+
+Here one request can depend on requests for other keys: an email freed by a
+delete can be taken by a later registration, an actor promoted to admin can
+then act on other users' rows, a user delete removes that user's accounts and
+so frees the categories only their transactions used. No partitioning of the
+log keeps all of that apart, so the replay iterates to the sequential answer
+instead of folding the log in one task:
+
+1. Every request is decided from the state its seq sees. That state is the
+   opening tables plus the after-images of the requests the previous pass
+   applied, read with as-of lookups (the latest image of an id before the seq,
+   the number of rows holding a unique key value before the seq, the last
+   cascade reaching a category's rows).
+2. Passes repeat until no decision changes. A fixed point is the sequential
+   answer: the first request depends on nothing, and each later one is
+   decided from exactly the decisions before it.
+
+Each pass is a few joins and windows over the requests and the rows they
+name; opening rows enter only when a request names them. The number of passes
+is the longest chain of requests that depend on each other, which is short in
+practice; `max_passes` bounds it and the replay fails rather than return an
+unsettled answer.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tally.functions.asof import latest_before, total_before
+from tally.functions.body import Body
+from tally.ledger import Ledger
+from tally.operators import balances as B
+from tally.operators.access import APPLIED, CONFLICT, FORBIDDEN, INVALID, NOT_FOUND, UNKNOWN_ACTOR, is_admin
+from tally.operators.changes import ChangeResult
+from tally.operators.ids import assign_ids
+from tally.operators.requests import account_rules, category_rules, errors_of, unknown_members, user_rules
+from tally.schema import MONEY
+from tally.session import cut_lineage
+from tally.sources.requests import distinct_requests, routed
+
+OPENING = -1
+NEVER = 9_223_372_036_854_775_807
+
+# Routes of the replay: (table, operation) per (path entity, action).
+ROUTES = {
+    ("users", "create"): ("users", "create"), ("auth", "register"): ("users", "register"),
+    ("users", "patch"): ("users", "patch"), ("users", "delete"): ("users", "delete"),
+    ("accounts", "create"): ("accounts", "create"), ("accounts", "patch"): ("accounts", "patch"),
+    ("accounts", "delete"): ("accounts", "delete"), ("accounts", "recalculate"): ("accounts", "recalculate"),
+    ("categories", "create"): ("categories", "create"), ("categories", "patch"): ("categories", "patch"),
+    ("categories", "delete"): ("categories", "delete"),
+}
+
+IMAGE_FIELDS = [("owner", T.LongType()), ("name", T.StringType()), ("email", T.StringType()),
+                ("role", T.StringType()), ("password", T.StringType()), ("type", T.StringType()),
+                ("created_at", T.TimestampNTZType()), ("balance", MONEY)]
+IMAGE_COLUMNS = ["table", "id", "seq", "exists"] + [n for n, _ in IMAGE_FIELDS]
+STATUS_COLUMNS = ["seq", "table", "op", "status", "id"]
+
+
+def _image(table: str, df: DataFrame, **cols: Column) -> DataFrame:
+    out = [F.lit(table).alias("table"), F.col("id"), F.lit(OPENING).cast("long").alias("seq"),
+           F.lit(True).alias("exists")]
+    for name, typ in IMAGE_FIELDS:
+        out.append((cols[name] if name in cols else F.lit(None)).cast(typ).alias(name))
+    return df.select(*out)
+
+
+def opening_images(ledger: Ledger) -> DataFrame:
+    """The opening rows of the three tables as images at seq -1."""
+    u, a, c = ledger.users, ledger.accounts, ledger.categories
+    return (_image("users", u, name=u.name, email=u.email, role=u.role, password=u.password,
+                   created_at=u.created_at)
+            .unionByName(_image("accounts", a, owner=a.user_id, name=a.name, type=a.type,
+                                created_at=a.created_at, balance=a.balance))
+            .unionByName(_image("categories", c, name=c.name, type=c.type)))
+
+
+def unique_key(table: Column, owner: Column, name: Column, email: Column, type_: Column) -> Column:
+    """The unique key value of a row as text: email; (owner, name); (name, type)."""
+    return (F.when(table == "users", email)
+            .when(table == "accounts", F.to_json(F.struct(owner.alias("o"), name.alias("n"))))
+            .when(table == "categories", F.to_json(F.struct(name.alias("n"), type_.alias("t")))))
+
+
+def replay_requests(requests: DataFrame) -> DataFrame:
+    """The distinct requests of the replay's routes with everything about them
+    that does not depend on other requests: route, path id, field rules,
+    unknown members and the body values."""
+    r = routed(distinct_requests(requests))
+    route = F.concat_ws(":", F.col("entity"), F.col("action"))
+    tables = F.create_map(*[x for (e, a), (t, _) in ROUTES.items() for x in (F.lit(f"{e}:{a}"), F.lit(t))])
+    ops = F.create_map(*[x for (e, a), (_, o) in ROUTES.items() for x in (F.lit(f"{e}:{a}"), F.lit(o))])
+    # Routing is written once, so the three rule projections below start from it.
+    r = cut_lineage(r.withColumn("table", tables[route]).withColumn("op", ops[route])
+                    .where(F.col("table").isNotNull()))
+    b = Body(F.col("obj"), F.col("sent"))
+    partial = F.col("op") == "patch"
+    ok_body = F.col("obj").isNotNull()
+    has_body = F.col("op").isin("create", "register", "patch")
+    unknown = F.coalesce(F.size(unknown_members()), F.lit(0))
+
+    def given(name: str) -> Column:
+        return b.present(name) & ~b.is_null(name)
+
+    # One projection per table, so each carries only its own field rules.
+    parts = []
+    for table, rules in (("users", user_rules), ("accounts", account_rules), ("categories", category_rules)):
+        errors = errors_of(ok_body, rules(b, partial))
+        invalid = has_body & ((F.size(errors) > 0) | (unknown > 0))
+        parts.append(r.where(F.col("table") == table).select(
+            "seq", "actor_id", "table", "op", "target_id",
+            (F.col("target_text").isNotNull() & F.col("target_id").isNull()).alias("bad_path"),
+            invalid.alias("invalid"), b.present("role").alias("role_sent"),
+            *[F.when(given(n), b.string(n)).alias(f"v_{n}") for n in ("name", "email", "role", "password", "type")]))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _images_of(decided: DataFrame) -> DataFrame:
+    """After-images of the applied requests (recalculation changes no row)."""
+    applied = decided.where((F.col("status") == APPLIED) & (F.col("op") != "recalculate"))
+    return applied.select("table", F.col("img_id").alias("id"), "seq", F.col("img_exists").alias("exists"),
+                          *[F.col(f"img_{n}").alias(n) for n, _ in IMAGE_FIELDS])
+
+
+def _pass(ledger: Ledger, reqs: DataFrame, opening: DataFrame, previous: DataFrame | None,
+          now: dt.datetime, pair_counts: DataFrame) -> DataFrame:
+    """Decide every request from the state the previous pass's decisions give."""
+    log_images = _images_of(previous) if previous is not None else None
+
+    # 1. The actor's and the target's images as of each request.
+    probes = (reqs.select(F.lit("users").alias("table"), F.col("actor_id").alias("id"), "seq",
+                          (F.col("seq") * 2).alias("_pid"))
+              .unionByName(reqs.where(F.col("target_id").isNotNull())
+                           .select("table", F.col("target_id").alias("id"), "seq",
+                                   (F.col("seq") * 2 + 1).alias("_pid")))
+              .where(F.col("id").isNotNull()))
+    named = probes.select("table", "id").distinct()
+    images = opening.join(named, ["table", "id"], "left_semi")
+    if log_images is not None:
+        images = images.unionByName(log_images)
+    image = F.struct(F.col("exists").alias("exists"), *[F.col(n) for n, _ in IMAGE_FIELDS])
+    seen = latest_before(images, probes, ["table", "id"], image)
+    actor = seen.where(F.col("_pid") % 2 == 0).select((F.col("_pid") / 2).cast("long").alias("_as"),
+                                                       F.col("_seen").alias("actor_img"))
+    target = seen.where(F.col("_pid") % 2 == 1).select(((F.col("_pid") - 1) / 2).cast("long").alias("_ts"),
+                                                        F.col("_seen").alias("target_img"))
+    r = (reqs.join(actor, reqs.seq == actor._as, "left").join(target, F.col("seq") == target._ts, "left")
+         .drop("_as", "_ts"))
+
+    # 2. Cascades: the first applied delete of each user and account.
+    if previous is not None:
+        prev_ok = previous.where(F.col("status") == APPLIED)
+        user_gone = (prev_ok.where((F.col("table") == "users") & (F.col("op") == "delete"))
+                     .groupBy(F.col("img_id").alias("_gu")).agg(F.min("seq").alias("_user_gone")))
+        account_gone = (prev_ok.where((F.col("table") == "accounts") & (F.col("op") == "delete"))
+                        .groupBy(F.col("img_id").alias("_ga")).agg(F.min("seq").alias("_account_gone")))
+    else:
+        user_gone = ledger.users.sparkSession.createDataFrame([], "_gu long, _user_gone long")
+        account_gone = ledger.users.sparkSession.createDataFrame([], "_ga long, _account_gone long")
+    r = r.join(user_gone, F.col("target_img.owner") == user_gone._gu, "left")
+    known = F.coalesce(F.col("actor_img.exists"), F.lit(False))
+    admin = known & is_admin(F.col("actor_img.role"))
+    live = F.coalesce(F.col("target_img.exists"), F.lit(False)) & \
+        ~F.coalesce(F.col("_user_gone") < F.col("seq"), F.lit(False))
+    r = r.withColumn("_known", known).withColumn("_admin", admin).withColumn("_live", live)
+
+    # 3. The row each request would write, merged over the target's image.
+    def merged(name: str) -> Column:
+        return F.coalesce(F.col(f"v_{name}"), F.col(f"target_img.{name}"))
+
+    is_new = F.col("op").isin("create", "register")
+    new_role = F.when(F.col("op") == "register", F.lit("user")).otherwise(F.coalesce(F.col("v_role"), F.lit("user")))
+    r = r.select(
+        "*",
+        F.when(is_new, F.when(F.col("table") == "accounts", F.col("actor_id"))).otherwise(
+            F.col("target_img.owner")).alias("img_owner"),
+        F.when(is_new, F.col("v_name")).otherwise(merged("name")).alias("img_name"),
+        F.when(is_new, F.col("v_email")).otherwise(merged("email")).alias("img_email"),
+        F.when(is_new, F.when(F.col("table") == "users", new_role)).otherwise(merged("role")).alias("img_role"),
+        F.when(is_new, F.col("v_password")).otherwise(merged("password")).alias("img_password"),
+        F.when(is_new, F.col("v_type")).otherwise(merged("type")).alias("img_type"),
+        F.when(is_new & (F.col("table") != "categories"), F.lit(now).cast(T.TimestampNTZType()))
+        .otherwise(F.col("target_img.created_at")).alias("img_created_at"),
+        F.when(is_new, F.when(F.col("table") == "accounts", F.lit(0).cast(MONEY)))
+        .otherwise(F.col("target_img.balance")).alias("img_balance"))
+
+    # 4. Unique keys: how many live rows hold the written key just before the request.
+    key = unique_key(F.col("table"), F.col("img_owner"), F.col("img_name"), F.col("img_email"), F.col("img_type"))
+    key_sent = (F.when(F.col("table") == "users", F.col("v_email").isNotNull())
+                .when(F.col("table") == "accounts", F.col("v_name").isNotNull())
+                .otherwise(F.lit(True)))
+    r = cut_lineage(r.withColumn("_key", F.when(F.col("op").isin("create", "register")
+                                                | ((F.col("op") == "patch") & key_sent), key)))
+    key_probes = r.where(F.col("_key").isNotNull()).select("table", F.col("_key").alias("key"), "seq",
+                                                           F.col("seq").alias("_pid"))
+    all_images = opening.unionByName(log_images) if log_images is not None else opening
+    keyed = all_images.withColumn("key", unique_key(F.col("table"), F.col("owner"), F.col("name"),
+                                                    F.col("email"), F.col("type")))
+    keyed = keyed.join(key_probes.select("table", "key").distinct(), ["table", "key"], "left_semi") \
+        .select("table", "id").distinct()
+    # Every image of an id that ever holds a probed key, to see when it lets go.
+    chain = all_images.join(keyed, ["table", "id"], "left_semi").withColumn(
+        "key", unique_key(F.col("table"), F.col("owner"), F.col("name"), F.col("email"), F.col("type")))
+    prev = Window.partitionBy("table", "id").orderBy("seq")
+    chain = (chain.withColumn("_pkey", F.lag("key").over(prev)).withColumn("_pexists", F.lag("exists").over(prev)))
+    moves = chain.select("table", "seq", F.explode(F.array(
+        F.struct(F.col("key").alias("key"), F.when(F.col("exists"), F.lit(1)).alias("d")),
+        F.struct(F.col("_pkey").alias("key"), F.when(F.coalesce(F.col("_pexists"), F.lit(False)), F.lit(-1))
+                 .alias("d")))).alias("m")).select("table", "seq", "m.key", "m.d").where(
+        F.col("key").isNotNull() & F.col("d").isNotNull())
+    held = total_before(moves, key_probes, ["table", "key"], F.col("d")).select(
+        F.col("_pid").alias("_hs"), F.coalesce(F.col("_seen"), F.lit(0)).alias("_held"))
+    r = r.join(held, r.seq == held._hs, "left")
+    own_key = unique_key(F.col("table"), F.col("target_img.owner"), F.col("target_img.name"),
+                         F.col("target_img.email"), F.col("target_img.type"))
+    mine = F.when(F.col("_live") & (own_key == F.col("_key")), F.lit(1)).otherwise(F.lit(0))
+    taken = F.col("_key").isNotNull() & ((F.coalesce(F.col("_held"), F.lit(0)) - mine) > 0)
+
+    # 5. Categories in use: a category stays in use until the last account
+    # holding its transactions is deleted (by itself or with its owner).
+    acc_gone = (pair_counts.join(account_gone, pair_counts.account_id == account_gone._ga, "left")
+                .join(user_gone.withColumnRenamed("_user_gone", "_owner_gone"),
+                      pair_counts.owner == F.col("_gu"), "left")
+                .select("category_id", F.coalesce(F.least("_account_gone", "_owner_gone"), F.lit(NEVER))
+                        .alias("_gone_at"))
+                .groupBy(F.col("category_id").alias("_uc")).agg(F.max("_gone_at").alias("_used_until")))
+    r = r.join(acc_gone, (F.col("table") == "categories") & (F.col("target_id") == acc_gone._uc), "left")
+    in_use = F.coalesce(F.col("_used_until") > F.col("seq"), F.lit(False))
+
+    # 6. The checks of each route, first failure wins.
+    t, op = F.col("table"), F.col("op")
+    unknown_actor = ~F.col("_known")
+    bad_path = F.col("bad_path")
+    missing = ~F.col("_live")
+    not_self = ~F.col("_admin") & (F.col("target_id") != F.col("actor_id"))
+    not_owner = ~F.col("_admin") & ~F.coalesce(F.col("target_img.owner") == F.col("actor_id"), F.lit(False))
+    invalid = F.col("invalid")
+    checks = {
+        ("users", "create"): [(unknown_actor, UNKNOWN_ACTOR), (~F.col("_admin"), FORBIDDEN), (invalid, INVALID),
+                              (taken, CONFLICT)],
+        ("users", "register"): [(invalid, INVALID), (taken, CONFLICT)],
+        ("users", "patch"): [(unknown_actor, UNKNOWN_ACTOR), (bad_path, NOT_FOUND), (not_self, FORBIDDEN),
+                             (missing, NOT_FOUND), (invalid, INVALID),
+                             (~F.col("_admin") & F.col("role_sent"), FORBIDDEN), (taken, CONFLICT)],
+        ("users", "delete"): [(unknown_actor, UNKNOWN_ACTOR), (bad_path, NOT_FOUND), (not_self, FORBIDDEN),
+                              (missing, NOT_FOUND)],
+        ("accounts", "create"): [(unknown_actor, UNKNOWN_ACTOR), (invalid, INVALID), (taken, CONFLICT)],
+        ("accounts", "patch"): [(unknown_actor, UNKNOWN_ACTOR), (bad_path, NOT_FOUND), (invalid, INVALID),
+                                (missing, NOT_FOUND), (not_owner, FORBIDDEN), (taken, CONFLICT)],
+        ("accounts", "delete"): [(unknown_actor, UNKNOWN_ACTOR), (bad_path, NOT_FOUND), (missing, NOT_FOUND),
+                                 (not_owner, FORBIDDEN)],
+        ("accounts", "recalculate"): [(unknown_actor, UNKNOWN_ACTOR), (~F.col("_admin"), FORBIDDEN),
+                                      (bad_path | missing, NOT_FOUND)],
+        ("categories", "create"): [(unknown_actor, UNKNOWN_ACTOR), (~F.col("_admin"), FORBIDDEN),
+                                   (invalid, INVALID), (taken, CONFLICT)],
+        ("categories", "patch"): [(unknown_actor, UNKNOWN_ACTOR), (bad_path, NOT_FOUND),
+                                  (~F.col("_admin"), FORBIDDEN), (invalid, INVALID), (missing, NOT_FOUND),
+                                  (taken, CONFLICT)],
+        ("categories", "delete"): [(unknown_actor, UNKNOWN_ACTOR), (bad_path, NOT_FOUND),
+                                   (~F.col("_admin"), FORBIDDEN), (missing, NOT_FOUND), (in_use, CONFLICT)],
+    }
+    status = None
+    for (table, operation), route_checks in checks.items():
+        on_route = (t == table) & (op == operation)
+        for cond, code in route_checks:
+            c = on_route & F.coalesce(cond, F.lit(False))
+            status = F.when(c, F.lit(code)) if status is None else status.when(c, F.lit(code))
+    decided = cut_lineage(r.withColumn("status", status.otherwise(F.lit(APPLIED)))
+                          .withColumn("img_exists", op != "delete"))
+
+    # 7. Ids for applied creates, per table in seq order after the largest opening id.
+    new_rows = decided.where(is_new & (F.col("status") == APPLIED))
+    numbered = None
+    for table, df in (("users", ledger.users), ("accounts", ledger.accounts), ("categories", ledger.categories)):
+        part = assign_ids(new_rows.where(t == table).select("seq"), df.select(F.max("id")).scalar())
+        numbered = part if numbered is None else numbered.unionByName(part)
+    numbered = numbered.select(F.col("seq").alias("_ns"), F.col("id").alias("_new_id"))
+    decided = (decided.join(numbered, decided.seq == numbered._ns, "left")
+               .withColumn("img_id", F.when(is_new, F.col("_new_id")).otherwise(F.col("target_id"))))
+    keep = ["seq", "actor_id", "table", "op", "target_id", "status", "img_id", "img_exists",
+            *[f"img_{n}" for n, _ in IMAGE_FIELDS]]
+    return decided.select(*keep)
+
+
+def _changes(a: DataFrame, b: DataFrame) -> int:
+    x = a.select("seq", F.struct("status", "img_id").alias("_a"))
+    y = b.select(F.col("seq").alias("_s"), F.struct("status", "img_id").alias("_b"))
+    return x.join(y, x.seq == y._s, "full").where(~F.col("_a").eqNullSafe(F.col("_b"))).count()
+
+
+class ReplayUnsettled(RuntimeError):
+    """The replay did not reach a fixed point within its pass limit."""
+
+
+def replay_entity_requests(ledger: Ledger, requests: DataFrame, now: dt.datetime,
+                           max_passes: int = 50) -> ChangeResult:
+    """Apply every user, account and category request of the log in seq order.
+
+    Status rows: seq, table, op, status, id (the row written, or null unless
+    applied). The new ledger has the final rows: users and categories as last
+    written, accounts without those deleted (also through their owner), with
+    recalculated balances where an applied recalculation asked for one, and
+    transactions without the rows of deleted accounts."""
+    reqs = cut_lineage(replay_requests(requests))
+    opening = cut_lineage(opening_images(ledger))
+    owners = ledger.accounts.select(F.col("id").alias("_oa"), F.col("user_id").alias("owner"))
+    pair_counts = cut_lineage(
+        ledger.transactions.where(F.col("category_id").isNotNull())
+        .select("category_id", "account_id").distinct()
+        .join(owners, F.col("account_id") == F.col("_oa"), "left").drop("_oa"))
+    previous = None
+    for _ in range(max_passes):
+        current = cut_lineage(_pass(ledger, reqs, opening, previous, now, pair_counts))
+        if previous is not None and _changes(previous, current) == 0:
+            return _result(ledger, current)
+        previous = current
+    raise ReplayUnsettled(f"no fixed point after {max_passes} passes")
+
+
+def _result(ledger: Ledger, decided: DataFrame) -> ChangeResult:
+    ok = F.col("status") == APPLIED
+    status = decided.select("seq", "table", "op", "status", F.when(ok, F.col("img_id")).alias("id"))
+    rejected = decided.where(~ok).select("seq", "table", "op", "status")
+    images = _images_of(decided)
+    latest = (images.groupBy("table", "id")
+              .agg(F.max_by(F.struct(*[c for c in IMAGE_COLUMNS if c not in ("table", "id")]), "seq").alias("_l"))
+              .select("table", "id", "_l.*"))
+
+    def final(table: str, base: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+        mine = latest.where(F.col("table") == table)
+        kept = base.join(mine.select(F.col("id").alias("_x")), base.id == F.col("_x"), "left_anti")
+        written = mine.where(F.col("exists")).select(*[F.col(src).alias(dst) for src, dst in columns])
+        return kept.unionByName(written)
+
+    users = final("users", ledger.users, [("id", "id"), ("name", "name"), ("email", "email"),
+                                          ("password", "password"), ("role", "role"), ("created_at", "created_at")])
+    categories = final("categories", ledger.categories, [("id", "id"), ("name", "name"), ("type", "type")])
+    accounts = final("accounts", ledger.accounts, [("id", "id"), ("owner", "user_id"), ("name", "name"),
+                                                   ("type", "type"), ("balance", "balance"),
+                                                   ("created_at", "created_at")])
+    gone_users = decided.where(ok & (F.col("table") == "users") & (F.col("op") == "delete")) \
+        .select(F.col("img_id").alias("_gu"))
+    accounts = accounts.join(gone_users, accounts.user_id == gone_users._gu, "left_anti")
+    recalc = decided.where(ok & (F.col("op") == "recalculate")).select(F.col("img_id").alias("account_id")).distinct()
+    _, accounts = B.recalculate_balances(ledger.replace(accounts=accounts), recalc)
+    t = ledger.transactions
+    live = accounts.select(F.col("id").alias("_la"))
+    gone_accounts = ledger.accounts.join(live, ledger.accounts.id == live._la, "left_anti").select(
+        F.col("id").alias("_ga"))
+    transactions = t.join(gone_accounts, t.account_id == gone_accounts._ga, "left_anti")
+    new = ledger.replace(users=users, accounts=accounts, categories=categories, transactions=transactions)
+    return ChangeResult(new, status, rejected, {"users": users, "accounts": accounts, "categories": categories,
+                                                "accounts_removed": gone_accounts.withColumnRenamed("_ga", "id")})

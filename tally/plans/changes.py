@@ -90,3 +90,11 @@ def apply_request_log_job(spark: SparkSession, root: str, out: str | None = None
     the changed rows, moved balances, statuses and rejects together."""
     from tally.operators.replay import apply_request_log
     return _run(spark, root, apply_request_log, "apply_request_log", batch_time(), out=out)
+
+
+def replay_entity_requests_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay every user, account and category request of the log in seq
+    order (each seeing the requests before it, cascades included) and publish
+    the final tables, statuses and rejects together."""
+    from tally.operators.entity_replay import replay_entity_requests
+    return _run(spark, root, replay_entity_requests, "replay_entity_requests", batch_time(), out=out)
