@@ -2,6 +2,7 @@
 after a stop and a restart from the checkpoint."""
 
 import glob
+import itertools
 import os
 import shutil
 
@@ -22,10 +23,18 @@ def _split(spark, src, table, dest, parts, order):
     return sorted(glob.glob(os.path.join(stage, "*.parquet")))
 
 
+_ARRIVALS = itertools.count()
+
+
 def _feed(files, folder):
+    """Copy `files` into the watched folder. The file source takes files in
+    modification-time order, so each copy gets a later time than the one
+    before, also across calls."""
     os.makedirs(folder, exist_ok=True)
     for f in files:
-        shutil.copy(f, folder)
+        dest = shutil.copy(f, folder)
+        stamp = 1_700_000_000 + 10 * next(_ARRIVALS)
+        os.utime(dest, (stamp, stamp))
 
 
 def test_stream_balances_survives_a_restart(spark, sf0001, tmp_path):
