@@ -60,7 +60,6 @@ IMAGE_FIELDS = [("owner", T.LongType()), ("name", T.StringType()), ("email", T.S
                 ("role", T.StringType()), ("password", T.StringType()), ("type", T.StringType()),
                 ("created_at", T.TimestampNTZType()), ("balance", MONEY)]
 IMAGE_COLUMNS = ["table", "id", "seq", "exists"] + [n for n, _ in IMAGE_FIELDS]
-STATUS_COLUMNS = ["seq", "table", "op", "status", "id"]
 
 
 def _image(table: str, df: DataFrame, **cols: Column) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tally import schema as S
-from tally.functions.money import SUM_TYPE
 from tally.ledger import Ledger, read_ledger
 from tally.operators.replay import apply_request_log
 from tally.plans.publish import is_committed, publish
@@ -124,4 +123,4 @@ def stream_ingest_job(spark: SparkSession, root: str, out: str | None = None) ->
     return read_statuses(spark, f"{base}/ledger")
 
 
-__all__ = ["current_ledger", "start_stream_ingest", "read_statuses", "stream_ingest_job", "SUM_TYPE"]
+__all__ = ["current_ledger", "start_stream_ingest", "read_statuses", "stream_ingest_job"]
