@@ -13,7 +13,7 @@ from tally.operators import changes as C
 from tally.operators import entities as E
 from tally.plans.common import open_ledger
 from tally.plans.publish import publish
-from tally.session import run_dir
+from tally.session import lineage_scope, run_dir
 
 
 def batch_time() -> dt.datetime:
@@ -29,8 +29,9 @@ def publish_result(spark: SparkSession, result: C.ChangeResult, job: str, out: s
 
 def _run(spark, root, operator, job, *args, out=None):
     ledger = open_ledger(spark, root)
-    result = operator(ledger, read_requests(spark, root), *args)
-    return publish_result(spark, result, job, out)
+    with lineage_scope(spark):
+        result = operator(ledger, read_requests(spark, root), *args)
+        return publish_result(spark, result, job, out)
 
 
 def post_transactions_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

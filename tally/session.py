@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,29 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tally/{job}/{uuid.uuid4().hex}"
 
 
+# Lineage copies made inside each open `lineage_scope`, innermost last.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def lineage_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the lineage copies that `cut_lineage` makes inside the block
+    when the block ends. A job opens one around its work and publishing, so
+    its intermediate copies do not pile up in the shared folder; anything it
+    returns must then read only published output."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def cut_lineage(df):
     """Write `df` as Parquet under the shared folder and continue from the copy.
 
@@ -61,4 +86,6 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tally/lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)

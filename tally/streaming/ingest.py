@@ -32,6 +32,7 @@ from tally.ledger import Ledger, read_ledger
 from tally.operators.replay import apply_request_log
 from tally.plans.publish import is_committed, publish
 from tally.schema import MONEY
+from tally.session import lineage_scope
 from tally.streaming.sinks import stream_source
 
 TX_COLUMNS = S.TRANSACTIONS.fieldNames()
@@ -88,9 +89,10 @@ def ingest_batch(spark: SparkSession, ledger_root: str, out: str):
         base = read_ledger(spark, ledger_root)
         ledger = current_ledger(spark, base, out)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        result = apply_request_log(ledger, batch, now)
-        publish(spark, {**result.writes, "status": result.status, "rejected": result.rejected}, folder,
-                note=f"batch {batch_id}")
+        with lineage_scope(spark):
+            result = apply_request_log(ledger, batch, now)
+            publish(spark, {**result.writes, "status": result.status, "rejected": result.rejected}, folder,
+                    note=f"batch {batch_id}")
     return apply
 
 
