@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.joins import broadcast_if_small
 
 SEQ_BUCKET = 1 << 20
 
@@ -31,6 +30,7 @@ def assign_ids(rows: DataFrame, last_id: Column | int, order: str = "seq",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     numbered = b.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(order)))
-    return (numbered.join(broadcast_if_small(offsets), numbered._bucket == offsets._b)
+    # One row per bucket of `bucket` consecutive seq values: small for any log.
+    return (numbered.join(F.broadcast(offsets), numbered._bucket == offsets._b)
             .withColumn("id", (F.coalesce(last, F.lit(0)) + F.col("_offset") + F.col("_rank")).cast("bigint"))
             .drop("_bucket", "_b", "_offset", "_rank"))
