@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tally.ledger import Ledger
@@ -97,17 +97,16 @@ def report_suite_job(spark: SparkSession, root: str, out: str | None = None) ->
     The four tables are read once and every report is built from those same
     DataFrames, whose file listings are fixed when they are created, so all
     reports see one snapshot of the files. Each report is written to
-    `<out>/<report>.parquet`, then the completion marker; the returned table
-    (report, row_count) is read back from the written reports.
+    `<out>/<report>.parquet`, then the completion marker. Each write counts
+    its rows as it goes (an observed metric), so the returned table (report,
+    row_count) needs no second pass over the written reports.
     """
     ledger = open_ledger(spark, root)
     out = out or run_dir(spark, "report_suite")
-    reports = suite(ledger)
-    publish(spark, reports, out, note="report_suite")
-    counts = [spark.read.parquet(f"{out}/{name}.parquet")
-              .agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("report"), "row_count") for name in reports]
-    result = counts[0]
-    for df in counts[1:]:
-        result = result.unionByName(df)
-    return result.orderBy("report")
+    observed, counters = {}, {}
+    for name, df in suite(ledger).items():
+        counters[name] = Observation(name)
+        observed[name] = df.observe(counters[name], F.count(F.lit(1)).alias("rows"))
+    publish(spark, observed, out, note="report_suite")
+    counts = [(name, int(c.get["rows"])) for name, c in counters.items()]
+    return spark.createDataFrame(counts, "report string, row_count bigint").orderBy("report")
