@@ -108,3 +108,11 @@ def test_json_lines(spark):
 ])
 def test_jdbc_range_options(lo, hi, n, want):
     assert range_options(lo, hi, n) == want
+
+
+def test_json_timestamps_truncate_to_milliseconds(spark):
+    from pyspark.sql import functions as F
+
+    from tally.operators.export import json_timestamp
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 4, 5, 6, 7, 999999),)], "t timestamp_ntz")
+    assert df.select(json_timestamp(F.col("t"))).first()[0] == '"2026-03-04T05:06:07.999Z"'
