@@ -55,3 +55,9 @@ def test_windows_are_partitioned(ledger):
             # columns would gather all rows in one task
             partition = args.rsplit("], [", 2)[1]
             assert partition.strip(), args
+
+
+def test_account_filter_reaches_the_scan_below_the_windows(ledger):
+    text = plan_text(R.running_balance(ledger, 4))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
+    assert pushed and all("EqualTo(account_id,4)" in p for p in pushed)
