@@ -128,7 +128,7 @@ def _images_of(decided: DataFrame) -> DataFrame:
 
 
 def _pass(ledger: Ledger, reqs: DataFrame, opening: DataFrame, previous: DataFrame | None,
-          now: dt.datetime, pair_counts: DataFrame) -> DataFrame:
+          now: dt.datetime, category_accounts: DataFrame) -> DataFrame:
     """Decide every request from the state the previous pass's decisions give."""
     log_images = _images_of(previous) if previous is not None else None
 
@@ -223,9 +223,9 @@ def _pass(ledger: Ledger, reqs: DataFrame, opening: DataFrame, previous: DataFra
 
     # 5. Categories in use: a category stays in use until the last account
     # holding its transactions is deleted (by itself or with its owner).
-    acc_gone = (pair_counts.join(account_gone, pair_counts.account_id == account_gone._ga, "left")
+    acc_gone = (category_accounts.join(account_gone, category_accounts.account_id == account_gone._ga, "left")
                 .join(user_gone.withColumnRenamed("_user_gone", "_owner_gone"),
-                      pair_counts.owner == F.col("_gu"), "left")
+                      category_accounts.owner == F.col("_gu"), "left")
                 .select("category_id", F.coalesce(F.least("_account_gone", "_owner_gone"), F.lit(NEVER))
                         .alias("_gone_at"))
                 .groupBy(F.col("category_id").alias("_uc")).agg(F.max("_gone_at").alias("_used_until")))
@@ -309,13 +309,13 @@ def replay_entity_requests(ledger: Ledger, requests: DataFrame, now: dt.datetime
     reqs = cut_lineage(replay_requests(requests))
     opening = cut_lineage(opening_images(ledger))
     owners = ledger.accounts.select(F.col("id").alias("_oa"), F.col("user_id").alias("owner"))
-    pair_counts = cut_lineage(
+    category_accounts = cut_lineage(
         ledger.transactions.where(F.col("category_id").isNotNull())
         .select("category_id", "account_id").distinct()
         .join(owners, F.col("account_id") == F.col("_oa"), "left").drop("_oa"))
     previous = None
     for _ in range(max_passes):
-        current = cut_lineage(_pass(ledger, reqs, opening, previous, now, pair_counts))
+        current = cut_lineage(_pass(ledger, reqs, opening, previous, now, category_accounts))
         if previous is not None and _changes(previous, current) == 0:
             return _result(ledger, current)
         previous = current
