@@ -6,10 +6,12 @@ Every job takes (spark, folder), reads `<folder>/documents.parquet` or
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import exact, lines, mixing, shards, urls
+from tally.llm import bpe, exact, language, lines, mixing, quality, shards, urls
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +43,35 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a
+    known one; the fifth chosen by doc_id is held out to measure accuracy."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = _documents(spark, folder).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    return (language.identify_language(docs, ~F.col("held_out") & F.col("doc_id").isNotNull())
+            .select("doc_id", "held_out", "lang_pred", "score", "ambiguous"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether its quality lets it stay.
+    Documents under 50 words or made of repeated phrases for more than half fail
+    outright."""
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    return (quality.judge_quality(_documents(spark, folder), failed)
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", "kept", "quality"))
+
+
+def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the
+    text they decode to, with the tokenizer in the folder TOKENIZER_DIR names."""
+    coded = bpe.tokenize(_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 URL_RULES = [
     urls.UrlRule("allow", "com"),
     urls.UrlRule("block", "example.com", "/en/"),

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 256
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -24,6 +25,9 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 _random = np.random.RandomState(20240607)
 _BYTE = _random.randint(1, 2**62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[SPACE] = 0
+# For whole lines: white space counts, the newline that ends a line does not.
+LINE_BYTE = np.where(SPACE, _random.randint(1, 2**62, 256).astype(np.uint64), _BYTE)
+LINE_BYTE[0x0A] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -35,10 +39,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, last row + 1, bytes, row offsets into bytes) for runs of
-    rows holding about `slice_bytes`; a longer text forms its own run. Null
-    texts are empty."""
+def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, last row + 1, bytes, row offsets into bytes) for runs of up
+    to SLICE_ROWS rows and about SLICE_BYTES; a longer text forms its own run.
+    Null texts are empty."""
     column = column.cast(pa.large_binary()) if not pa.types.is_large_binary(column.type) else column
     if column.null_count:
         column = column.fill_null(b"")
@@ -49,8 +53,8 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, side="right")) - 1
-        last = min(n, max(first + 1, last))
+        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = min(n, first + SLICE_ROWS, max(first + 1, last))
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
@@ -71,24 +75,26 @@ def word_bounds(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(text: np.ndarray, starts: np.ndarray, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
-    """A 64-bit hash of every word of `text`: a polynomial over random byte
-    values, white space counting as nothing."""
+def run_hashes(text: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
+    """A 64-bit hash of every run of bytes from one start to the next, the last
+    one to the end of `text`. It is a polynomial over one random number per byte
+    value; bytes whose value is 0 (white space, unless told otherwise) do not
+    count at a run's end, so `starts` of words give hashes of the words."""
     out = np.empty(len(starts), dtype=np.uint64)
     bounds = np.append(starts, len(text))
     i = 0
     while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + slice_bytes, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + SLICE_BYTES, side="right")) - 1)
         j = min(j, len(starts))
         own = bounds[i:j + 1] - bounds[i]
         lengths = np.diff(own)
         place = np.arange(own[-1]) - np.repeat(own[:-1], lengths)
-        powers = np.full(int(lengths.max()), _STEP)
+        powers = np.full(max(1, int(lengths.max())), _STEP)
         powers[0] = 1
         np.multiply.accumulate(powers, out=powers)
-        values = _BYTE[text[bounds[i]:bounds[j]]]
-        values *= powers[place]
-        out[i:j] = np.add.reduceat(values, own[:-1])
+        terms = values[text[bounds[i]:bounds[j]]]
+        terms *= powers[place]
+        out[i:j] = np.add.reduceat(terms, own[:-1]) if own[-1] else 0
         i = j
     return mix(out)
 
