@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, exact, language, lines, mixing, quality, shards, urls
+from tally.llm import bpe, exact, language, lines, mixing, near, quality, repeats, shards, urls
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,12 +37,23 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact.exact_copies(_documents(spark, folder))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word phrases."""
+    return near.near_duplicates(_documents(spark, folder), percent=85)
+
+
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines dropped from each document because five or more documents share them."""
     return (lines.drop_shared_lines(_documents(spark, folder), min_docs=5, min_chars=40)
             .select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes each document loses because an earlier one has the same 50 in a row."""
+    return (repeats.remove_repeats(_documents(spark, folder), length=50)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of those with a
     known one; the fifth chosen by doc_id is held out to measure accuracy."""

@@ -145,9 +145,28 @@ def fit_languages(labelled: DataFrame, max_docs: int = 5000) -> LanguageModel:
     return LanguageModel(languages, code, odds.astype(np.float32))
 
 
+def language_of(text: Column, model: LanguageModel, min_lead: float = 0.05) -> Column:
+    """(lang_pred, score, ambiguous) of a text read whole."""
+    names = pa.array([*model.languages, UNKNOWN])
+
+    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            if model.languages:
+                best, score, lead = model.predict(column)
+            else:
+                best, score, lead = np.full(len(column), -1), np.zeros(len(column)), np.zeros(len(column))
+            yield pa.StructArray.from_arrays(
+                [names.take(pa.array(np.where(best < 0, len(model.languages), best))), pa.array(score),
+                 pa.array(lead < min_lead)], names=["lang_pred", "score", "ambiguous"])
+
+    return predict(text)
+
+
 def identify_language(docs: DataFrame, learn_from: Column, min_lead: float = 0.05, max_docs: int = 5000,
                       text: str = "text") -> DataFrame:
-    """`docs` with lang_pred, score (0 to 1) and ambiguous.
+    """`docs` with lang_pred, score (0 to 1) and ambiguous, replacing columns of
+    those names.
 
     Learns from the rows of `docs` for which `learn_from` holds and `lang` is
     known, then reads every text whole. A text's trigrams give each bit of a
@@ -160,19 +179,12 @@ def identify_language(docs: DataFrame, learn_from: Column, min_lead: float = 0.0
     rows are predicted each. An empty table gives no rows.
     """
     model = fit_languages(docs.filter(learn_from).select("doc_id", F.col(text).alias("text"), "lang"), max_docs)
-    names = pa.array([*model.languages, UNKNOWN])
+    return (docs.withColumn("__found", language_of(F.col(text), model, min_lead))
+            .withColumns({c: F.col("__found")[c] for c in ("lang_pred", "score", "ambiguous")}).drop("__found"))
 
-    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in texts:
-            if model.languages:
-                best, score, lead = model.predict(column)
-            else:
-                best, score, lead = np.full(len(column), -1), np.zeros(len(column)), np.zeros(len(column))
-            yield pa.StructArray.from_arrays(
-                [names.take(pa.array(np.where(best < 0, len(model.languages), best))), pa.array(score),
-                 pa.array(lead < min_lead)], names=["lang_pred", "score", "ambiguous"])
 
-    found = predict(F.col(text))
-    return (docs.withColumn("__found", found)
-            .withColumns({c: F.col("__found")[c] for c in ("lang_pred", "score", "ambiguous")}).drop("__found"))
+def with_a_language(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` whose text is in some language; those without a
+    letter go. Learns from all rows with a known `lang`."""
+    model = fit_languages(docs.select("doc_id", "text", "lang"))
+    return docs.filter(language_of(F.col("text"), model)["lang_pred"] != UNKNOWN)
