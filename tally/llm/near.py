@@ -28,6 +28,9 @@ BANDS = VALUES // BAND_VALUES
 REACH = 64
 NEAREST = 4
 
+# So many ids, of 8 bytes each, are sent to the texts; more meet them in a shuffle.
+FEW_IDS = 2_000_000
+
 _draw = np.random.RandomState(7)
 _FACTOR = _draw.randint(0, 2**31, PERMUTATIONS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _draw.randint(0, 2**31, PERMUTATIONS).astype(np.uint32)
@@ -141,7 +144,9 @@ def _packed_sets(width: int):
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
     """Those (x, y) of `pairs` whose whole shingle sets are alike enough."""
-    named = pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct()
+    named = cut_lineage(pairs.select(F.col("x").alias("doc_id")).union(pairs.select("y")).distinct())
+    if named.count() <= FEW_IDS:
+        named = F.broadcast(named)
     sets = cut_lineage(docs.join(named, "doc_id", "left_semi").select("doc_id", "text")
                        .mapInArrow(_packed_sets(width), "node long, shingles binary"))
     both = (pairs.join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("of_x")), "x")

@@ -2,18 +2,20 @@
 
 A suffix array of a whole corpus fits no machine, and most of it would be
 wasted: nearly every passage occurs once. So suffixes are first dealt into
-parts such that equal ones always meet, then each part sorts its own.
+parts such that equal ones always meet, and each part sorts its own.
 
 * Each window of `length` bytes is filed under the 16 bytes in it that hash
   lowest, its anchor. Equal windows have equal anchors, and neighbouring
   windows mostly share one, so there is an anchor for about 18 bytes of text.
 * Anchors that only one document has are dropped: their windows are unique.
-* The text around the others goes to the anchor's part, which sorts the
-  suffixes and reads from that order whether a smaller doc_id has the same.
-
-Anchors and texts that one batch or group holds several times are settled
-there, and only the smallest document's goes on. A passage found in a third of
-all documents therefore reaches its part once per group, not once per document.
+* Of the others, the text that an anchor's windows cover is compared by hash.
+  That settles the inside of long copies, where it is equal as a whole.
+* Where it differs, as at the ends of a passage, it goes to the anchor's part,
+  which sorts the suffixes and reads from their order what has come before.
+
+What one batch or group of documents holds several times is settled there, and
+only the smallest document's goes on. A passage found in a third of all
+documents reaches its part once per group, not once per document.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +36,13 @@ BLOCK = 1 << 20
 GROUP_BYTES = 1 << 24
 MIN_GROUPS = 128
 
-_MESSAGE = "to long, ready boolean, a binary, b binary, c binary"
+# Documents and parts exchange packed columns, addressed to a group or a part.
+_COLUMNS = ("a", "b", "c", "d", "e")
+_MESSAGE = "to long, kind int, " + ", ".join(f"{c} binary" for c in _COLUMNS)
+ASK = 0     # to a part: what documents have
+SHARED = 1  # to a group: anchors that other documents have too (anchor, doc)
+SPAN = 2    # to a group: stretches to remove (doc, begin, end)
+TEXT = 3    # to a group: texts to send to a part (anchor, doc, begin, windows)
 
 
 def anchors(text: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -69,20 +78,46 @@ def _place(keys: np.ndarray, groups: int) -> np.ndarray:
     return (tb.mix(keys.astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
 
 
-def _messages(to: np.ndarray, ready: bool, *columns: np.ndarray) -> pa.RecordBatch:
+def _messages(kind: int, to: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """One row for each value of `to`, with that value's rows of every column packed."""
     order = np.argsort(to, kind="stable")
     to = to[order]
-    first = np.flatnonzero(np.concatenate(([True], to[1:] != to[:-1]))) if len(to) else np.zeros(0, int)
+    first = np.flatnonzero(_runs(to))
     ends = np.append(first[1:], len(to))
     packed = [pa.array([c[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()) for c in (c[order] for c in columns)]
-    packed += [pa.nulls(len(first), pa.binary())] * (3 - len(columns))
-    return pa.RecordBatch.from_arrays([pa.array(to[first]), pa.array([ready] * len(first), pa.bool_()), *packed],
-                                      names=["to", "ready", "a", "b", "c"])
+    packed += [pa.nulls(len(first), pa.binary())] * (len(_COLUMNS) - len(columns))
+    return pa.table([pa.array(to[first], pa.int64()), pa.array(np.full(len(first), kind, np.int32)), *packed],
+                    names=["to", "kind", *_COLUMNS])
+
+
+def _read(table: pa.Table, kind: int, *types: str) -> list[np.ndarray]:
+    """The columns of all messages of a kind, each put together again."""
+    rows = table.filter(pa.compute.equal(table["kind"], kind))
+    return [np.frombuffer(b"".join(rows[c].to_pylist()), dtype=t) for c, t in zip(_COLUMNS, types)]
+
+
+def _merged(docs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches of each document, with those that touch made one."""
+    order = np.lexsort((begin, docs))
+    docs, begin, end = docs[order], begin[order], end[order]
+    if not len(docs):
+        return docs, begin, end
+    lift = (np.cumsum(_runs(docs)) - 1) * (int(end.max()) + 1)
+    reach = np.maximum.accumulate(end + lift)
+    new = _runs(docs)
+    new[1:] |= begin[1:] + lift[1:] > reach[:-1]
+    first = np.flatnonzero(new)
+    return docs[first], begin[first], (reach - lift)[np.append(first[1:], len(docs)) - 1]
 
 
-def _unpack(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(v for v in column.to_pylist() if v), dtype=kind)
+def _spans(groups: int, docs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
+    docs, begin, end = _merged(docs, begin, end)
+    return _messages(SPAN, _place(docs, groups), docs, begin, end)
+
+
+def _first_of_run(new: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For sorted rows, the value that the row's run begins with."""
+    return values[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(new) else values
 
 
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -94,6 +129,11 @@ def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _in_several(new: np.ndarray) -> np.ndarray:
+    """Rows whose run has more than one."""
+    return ~new | ~np.append(new[1:], True) if len(new) else new
+
+
 def _ask(length: int, groups: int):
     """Send every anchor to its part; anchors that several documents of the
     batch have go back to those documents at once."""
@@ -110,62 +150,91 @@ def _ask(length: int, groups: int):
             keep = _runs(hashes, docs)
             hashes, docs = hashes[keep], docs[keep]
             new = _runs(hashes)
-            yield _messages(_place(hashes[new], groups), False, hashes[new], docs[new])
-            shared = ~new | ~np.append(new[1:], True)
-            yield _messages(_place(docs[shared], groups), True, hashes[shared], docs[shared])
+            shared = _in_several(new)
+            yield from _messages(ASK, _place(hashes[new], groups), hashes[new], docs[new]).to_batches()
+            yield from _messages(SHARED, _place(docs[shared], groups), hashes[shared], docs[shared]).to_batches()
     return ask
 
 
 def _answer_anchors(groups: int):
     """Tell the documents which of their anchors other documents have too."""
     def answer(table: pa.Table) -> pa.Table:
-        ready = table.filter(table["ready"])
-        asked = table.filter(pa.compute.invert(table["ready"]))
-        hashes, docs = _unpack(asked["a"], "u8"), _unpack(asked["b"], "i8")
+        hashes, docs = _read(table, ASK, "u8", "i8")
         order = np.lexsort((docs, hashes))
         hashes, docs = hashes[order], docs[order]
-        new = _runs(hashes)
-        shared = ~new | ~np.append(new[1:], True) if len(new) else new
-        told = _messages(_place(docs[shared], groups), True, hashes[shared], docs[shared])
-        return pa.concat_tables([ready, pa.Table.from_batches([told]).cast(ready.schema)])
+        shared = _in_several(_runs(hashes))
+        return pa.concat_tables([
+            table.filter(pa.compute.not_equal(table["kind"], ASK)),
+            _messages(SHARED, _place(docs[shared], groups), hashes[shared], docs[shared])])
     return answer
 
 
-def _send_texts(length: int, groups: int):
-    """Send the text around shared anchors to the anchors' parts. Where several
-    documents of the group have the same text, all but the smallest lose it."""
-    widest = 2 * length - ANCHOR
-
-    def send(texts: pa.Table, told: pa.Table) -> pa.Table:
+def _compare(length: int, groups: int):
+    """Send a hash of the text that each shared anchor's windows cover. Where
+    several documents of the group have the same, all but the smallest lose it."""
+    def compare(texts: pa.Table, told: pa.Table) -> pa.Table:
         pair = lambda hashes, docs: tb.mix(hashes ^ tb.mix(docs.astype(np.uint64)))
-        shared = np.unique(pair(_unpack(told["a"], "u8"), _unpack(told["b"], "i8")))
+        shared = np.unique(pair(*_read(told, SHARED, "u8", "i8")))
         ids = texts["doc_id"].to_numpy()
-        pieces, parts = [], []
+        found = [tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8", "i8"))]
         for first, _, text, offsets in tb.text_slices(texts["text"].combine_chunks()):
-            for hashes, row, begin, end in anchors(text, offsets, length):
+            for hashes, row, begin, last in anchors(text, offsets, length):
                 docs = ids[first + row]
                 use = np.isin(pair(hashes, docs), shared)
-                begin, size = begin[use], (end - begin)[use] + length
-                piece = np.zeros((len(begin), widest + 1), dtype=np.uint8)
-                column = np.arange(widest)
-                at = np.minimum(begin[:, None] + column, len(text) - 1)
-                piece[:, :-1] = np.where(column < size[:, None], text[at], 0)
-                piece[:, -1] = size - length + 1
-                pieces.append((piece, docs[use], begin - offsets[row[use]]))
-                parts.append(_place(hashes[use], groups))
-        if not pieces:
-            return pa.Table.from_batches([_messages(np.zeros(0, int), False)])
-        piece, docs, begin = (np.concatenate(c) for c in zip(*pieces))
-        part = np.concatenate(parts)
-        text = piece.view(f"S{widest + 1}").ravel()
-        order = np.lexsort((docs, text))
-        new = _runs(text[order])
-        smallest = docs[order][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(new) else docs
-        first, lost = order[docs[order] == smallest], order[docs[order] != smallest]
-        ends = begin[lost] + piece[lost, -1].astype(np.int64) + length - 1
-        return pa.Table.from_batches([
-            _messages(part[first], False, piece[first], docs[first], begin[first]),
-            _messages(_place(docs[lost], groups), True, docs[lost], begin[lost], ends)])
+                begin, windows = begin[use], (last - begin)[use] + 1
+                cover = np.zeros(len(begin), dtype=np.uint64)
+                for k in range(2 * length - ANCHOR):
+                    inside = k < windows + length - 1
+                    byte = text[np.minimum(begin + k, len(text) - 1)].astype(np.uint64) + np.uint64(1)
+                    cover = np.where(inside, (cover ^ byte) * np.uint64(0x9E3779B97F4A7C15), cover)
+                    cover ^= cover >> np.uint64(32)
+                found.append((hashes[use], cover, docs[use], begin - offsets[row[use]], windows))
+        hashes, cover, docs, begin, windows = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((begin, docs, cover, hashes))
+        hashes, cover, docs, begin, windows = (c[order] for c in (hashes, cover, docs, begin, windows))
+        new = _runs(hashes, cover)
+        lost = docs != _first_of_run(new, docs)
+        return pa.concat_tables([
+            _messages(ASK, _place(hashes[~lost], groups), *(c[~lost] for c in (hashes, cover, docs, begin, windows))),
+            _spans(groups, docs[lost], begin[lost], begin[lost] + windows[lost] + length - 1)])
+    return compare
+
+
+def _answer_compared(length: int, groups: int):
+    """Remove what a smaller document has as a whole. Where an anchor has
+    unequal texts around it, ask the smallest document of each for the text."""
+    def answer(table: pa.Table) -> pa.Table:
+        columns = _read(table, ASK, "u8", "u8", "i8", "i8", "i8")
+        order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
+        hashes, cover, docs, begin, windows = (c[order] for c in columns)
+        new = _runs(hashes, cover)
+        lost = docs != _first_of_run(new, docs)
+        mixed = ~lost & np.isin(hashes, hashes[cover != _first_of_run(_runs(hashes), cover)])
+        return pa.concat_tables([
+            table.filter(pa.compute.not_equal(table["kind"], ASK)),
+            _spans(groups, docs[lost], begin[lost], begin[lost] + windows[lost] + length - 1),
+            _messages(TEXT, _place(docs[mixed], groups), *(c[mixed] for c in (hashes, docs, begin, windows)))])
+    return answer
+
+
+def _send_texts(length: int, groups: int):
+    """Send the texts asked for to the parts of their anchors."""
+    widest = 2 * length - ANCHOR
+
+    def send(texts: pa.Table, told: pa.Table) -> pa.Table:
+        hashes, docs, begin, windows = _read(told, TEXT, "u8", "i8", "i8", "i8")
+        order = np.argsort(docs, kind="stable")
+        hashes, docs, begin, windows = (c[order] for c in (hashes, docs, begin, windows))
+        pieces = np.zeros((len(docs), widest + 1), dtype=np.uint8)
+        pieces[:, -1] = windows
+        for doc, value in zip(texts["doc_id"].to_pylist(), texts["text"]):
+            for i in range(np.searchsorted(docs, doc), np.searchsorted(docs, doc, side="right")):
+                size = int(windows[i]) + length - 1
+                held = np.frombuffer(value.as_buffer() or b"", dtype=np.uint8)[begin[i]:begin[i] + size]
+                pieces[i, :len(held)] = held
+        return pa.concat_tables([
+            _spans(groups, *_read(told, SPAN, "i8", "i8", "i8")),
+            _messages(ASK, _place(hashes, groups), pieces, docs, begin)])
     return send
 
 
@@ -184,52 +253,38 @@ def earlier_windows(pieces: np.ndarray, docs: np.ndarray, length: int) -> tuple[
     suffix = pieces[piece[:, None], start[:, None] + np.arange(length)].view(f"S{length}").ravel()
     order = np.lexsort((docs[piece], suffix))
     new = _runs(suffix[order])
-    smallest = docs[piece[order]][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(new) else docs[piece]
     earlier = np.zeros(len(piece), dtype=bool)
-    earlier[order] = docs[piece[order]] > smallest
+    earlier[order] = docs[piece[order]] > _first_of_run(new, docs[piece[order]])
     return piece, earlier
 
 
 def _answer_texts(length: int, groups: int):
-    """Tell the documents which stretches smaller documents have too."""
+    """Tell the documents which windows of their texts smaller documents have too."""
     def answer(table: pa.Table) -> pa.Table:
-        ready = table.filter(table["ready"])
-        asked = table.filter(pa.compute.invert(table["ready"]))
-        pieces = _unpack(asked["a"], "u1").reshape(-1, 2 * length - ANCHOR + 1)
-        docs, begin = _unpack(asked["b"], "i8"), _unpack(asked["c"], "i8")
+        pieces, docs, begin = _read(table, ASK, "u1", "i8", "i8")
+        pieces = pieces.reshape(-1, 2 * length - ANCHOR + 1)
         piece, earlier = earlier_windows(pieces, docs, length)
         count = pieces[:, -1].astype(np.int64)
-        window = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + begin[piece]
-        edge = np.concatenate(([True], piece[1:] != piece[:-1])) if len(piece) else earlier
-        opens = earlier & (edge | ~np.concatenate(([False], earlier[:-1])))
-        closes = earlier & (np.append(edge[1:], True) | ~np.append(earlier[1:], False)) if len(piece) else earlier
-        doc = docs[piece[opens]]
-        told = _messages(_place(doc, groups), True, doc, window[opens], window[closes] + length)
-        return pa.concat_tables([ready, pa.Table.from_batches([told]).cast(ready.schema)])
+        window = (np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + begin[piece])[earlier]
+        return pa.concat_tables([
+            table.filter(pa.compute.not_equal(table["kind"], ASK)),
+            _spans(groups, docs[piece[earlier]], window, window + length)])
     return answer
 
 
 def _cut(texts: pa.Table, told: pa.Table) -> pa.Table:
     """Take the stretches out of the texts."""
-    docs, begin, end = (_unpack(told[c], "i8") for c in "abc")
-    order = np.lexsort((begin, docs))
-    docs, begin, end = docs[order], begin[order], end[order]
+    docs, begin, end = _merged(*_read(told, SPAN, "i8", "i8", "i8"))
     out = []
-    for doc, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist()):
-        text = text or b""
-        kept, at, removed, spans = [], 0, 0, 0
+    for doc, value in zip(texts["doc_id"].to_pylist(), texts["text"]):
+        text = value.as_py() or b""
         mine = slice(np.searchsorted(docs, doc), np.searchsorted(docs, doc, side="right"))
-        merged: list[list[int]] = []
+        kept, at = [], 0
         for i, j in zip(begin[mine].tolist(), end[mine].tolist()):
-            if merged and i <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], j)
-            else:
-                merged.append([i, j])
-        for i, j in merged:
             kept.append(text[at:i])
-            at, removed, spans = j, removed + j - i, spans + 1
-        kept.append(text[at:])
-        out.append((doc, len(text), removed, spans, b"".join(kept)))
+            at = j
+        kept = b"".join([*kept, text[at:]])
+        out.append((doc, len(text), len(text) - len(kept), mine.stop - mine.start, kept))
     columns = list(zip(*out)) or [()] * 5
     kinds = [pa.int64()] * 4 + [pa.binary()]
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -262,11 +317,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text") -> Dat
         return pa.array(_place(ids.to_numpy(zero_copy_only=False), groups))
 
     texts = known.withColumn("to", place("doc_id")).groupBy("to")
-    asked = known.mapInArrow(_ask(length, groups), _MESSAGE)
-    told = asked.groupBy("to").applyInArrow(_answer_anchors(groups), _MESSAGE)
-    sent = texts.cogroup(told.groupBy("to")).applyInArrow(_send_texts(length, groups), _MESSAGE)
-    told = sent.groupBy("to").applyInArrow(_answer_texts(length, groups), _MESSAGE)
-    cut = texts.cogroup(told.groupBy("to")).applyInArrow(
+    parts = lambda sent, answer: sent.groupBy("to").applyInArrow(answer(length, groups), _MESSAGE).groupBy("to")
+    told = known.mapInArrow(_ask(length, groups), _MESSAGE).groupBy("to").applyInArrow(_answer_anchors(groups), _MESSAGE)
+    told = parts(texts.cogroup(told.groupBy("to")).applyInArrow(_compare(length, groups), _MESSAGE), _answer_compared)
+    told = parts(texts.cogroup(told).applyInArrow(_send_texts(length, groups), _MESSAGE), _answer_texts)
+    cut = texts.cogroup(told).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     whole = F.coalesce("text", F.lit(b""))
     return cut.unionByName(raw.filter("doc_id is null").select(
