@@ -120,6 +120,17 @@ def _first_of_run(new: np.ndarray, values: np.ndarray) -> np.ndarray:
     return values[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(new) else values
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Anchors in 5 bytes. Two that look alike for it cost a comparison, no more."""
+    return np.ascontiguousarray(hashes).view("u1").reshape(-1, 8)[:, :5]
+
+
+def _long(short: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(short) // 5, 8), dtype=np.uint8)
+    out[:, :5] = short.reshape(-1, 5)
+    return out.view("u8").ravel()
+
+
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
     """Where a run of equal rows begins, for columns sorted together."""
     new = np.zeros(len(sorted_columns[0]), dtype=bool)
@@ -151,21 +162,25 @@ def _ask(length: int, groups: int):
             hashes, docs = hashes[keep], docs[keep]
             new = _runs(hashes)
             shared = _in_several(new)
-            yield from _messages(ASK, _place(hashes[new], groups), hashes[new], docs[new]).to_batches()
-            yield from _messages(SHARED, _place(docs[shared], groups), hashes[shared], docs[shared]).to_batches()
+            # Documents in order pack better; the hashes are random either way.
+            first = np.flatnonzero(new)[np.argsort(docs[new], kind="stable")]
+            yield from _messages(ASK, _place(hashes[first], groups), _short(hashes[first]), docs[first]).to_batches()
+            yield from _messages(SHARED, _place(docs[shared], groups), _short(hashes[shared]), docs[shared]).to_batches()
     return ask
 
 
 def _answer_anchors(groups: int):
     """Tell the documents which of their anchors other documents have too."""
     def answer(table: pa.Table) -> pa.Table:
-        hashes, docs = _read(table, ASK, "u8", "i8")
+        hashes, docs = _read(table, ASK, "u1", "i8")
+        hashes = _long(hashes)
         order = np.lexsort((docs, hashes))
         hashes, docs = hashes[order], docs[order]
-        shared = _in_several(_runs(hashes))
+        shared = np.flatnonzero(_in_several(_runs(hashes)))
+        shared = shared[np.argsort(docs[shared], kind="stable")]
         return pa.concat_tables([
             table.filter(pa.compute.not_equal(table["kind"], ASK)),
-            _messages(SHARED, _place(docs[shared], groups), hashes[shared], docs[shared])])
+            _messages(SHARED, _place(docs[shared], groups), _short(hashes[shared]), docs[shared])])
     return answer
 
 
@@ -174,13 +189,14 @@ def _compare(length: int, groups: int):
     several documents of the group have the same, all but the smallest lose it."""
     def compare(texts: pa.Table, told: pa.Table) -> pa.Table:
         pair = lambda hashes, docs: tb.mix(hashes ^ tb.mix(docs.astype(np.uint64)))
-        shared = np.unique(pair(*_read(told, SHARED, "u8", "i8")))
+        hashes, docs = _read(told, SHARED, "u1", "i8")
+        shared = np.unique(pair(_long(hashes), docs))
         ids = texts["doc_id"].to_numpy()
         found = [tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8", "i8"))]
         for first, _, text, offsets in tb.text_slices(texts["text"].combine_chunks()):
             for hashes, row, begin, last in anchors(text, offsets, length):
                 docs = ids[first + row]
-                use = np.isin(pair(hashes, docs), shared)
+                use = np.isin(pair(_long(_short(hashes).ravel()), docs), shared)
                 begin, windows = begin[use], (last - begin)[use] + 1
                 cover = np.zeros(len(begin), dtype=np.uint64)
                 for k in range(2 * length - ANCHOR):
@@ -194,8 +210,10 @@ def _compare(length: int, groups: int):
         hashes, cover, docs, begin, windows = (c[order] for c in (hashes, cover, docs, begin, windows))
         new = _runs(hashes, cover)
         lost = docs != _first_of_run(new, docs)
+        stays = np.flatnonzero(~lost)
+        stays = stays[np.lexsort((begin[stays], docs[stays]))]
         return pa.concat_tables([
-            _messages(ASK, _place(hashes[~lost], groups), *(c[~lost] for c in (hashes, cover, docs, begin, windows))),
+            _messages(ASK, _place(hashes[stays], groups), *(c[stays] for c in (hashes, cover, docs, begin, windows))),
             _spans(groups, docs[lost], begin[lost], begin[lost] + windows[lost] + length - 1)])
     return compare
 
