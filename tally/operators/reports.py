@@ -193,7 +193,7 @@ def top_categories(ledger: Ledger, k: int = 3) -> DataFrame:
             .where(F.col("spend_rank") <= k)
             .select("user_name", "category_name", "total_spent",
                     F.col("spend_rank").cast(T.IntegerType()).alias("spend_rank"), "user_id")
-            .orderBy("user_name", "user_id", "spend_rank", "category_name")
+            .orderBy("user_name", "spend_rank", "user_id", "category_name")
             .drop("user_id"))
 
 

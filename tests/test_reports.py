@@ -78,3 +78,59 @@ def test_typed_scan_refuses_a_mistyped_column(spark, sf0001, tmp_path):
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     with pytest.raises(S.SchemaMismatch, match=r"accounts\.balance"):
         read_ledger(spark, str(tmp_path))
+
+
+def _shop(spark):
+    """Two people called Ann with one account each (rows made up for the tests)."""
+    users = [(1, "Ann", "a@example.com", "h", "user", T0), (2, "Ann", "b@example.com", "h", "user", T0)]
+    accounts = [(10, 1, "Daily", "bank", D("0"), T0), (20, 2, "Purse", "cash", D("0"), T0)]
+    categories = [(5, "Food", "expense"), (6, "Rent", "expense"), (7, "Pay", "income")]
+    day = dt.date(2026, 1, 1)
+    tx = [(1, 10, 5, "expense", D("10"), "x", day, T0), (2, 10, 6, "expense", D("20"), None, day, T0),
+          (3, 20, 5, "expense", D("7"), None, day + dt.timedelta(1), T0), (4, 20, None, "transfer", D("1"), None, day, T0),
+          (5, 20, 6, "expense", D("3"), None, day, T0)]
+    return small_ledger(spark, users, accounts, categories, tx)
+
+
+def test_top_categories_of_namesakes_come_in_rank_order(spark):
+    got = [(r.user_name, r.spend_rank, r.total_spent) for r in R.top_categories(_shop(spark), 3).collect()]
+    assert got == [("Ann", 1, D("20.00")), ("Ann", 1, D("7.00")), ("Ann", 2, D("10.00")), ("Ann", 2, D("3.00"))]
+
+
+def test_category_usage_counts_every_category(spark):
+    got = {tuple(r)[0]: [v for v in r if isinstance(v, (int, D))] for r in R.category_usage(_shop(spark)).collect()}
+    assert {k: (v[-2], v[-1]) for k, v in got.items()} == {
+        5: (2, D("17.00")), 6: (2, D("23.00")), 7: (0, D("0.00"))}
+
+
+def test_labelled_and_recent_transactions(spark):
+    ledger = _shop(spark)
+    labelled = R.labelled_transactions(ledger)
+    texts = [sorted(str(v) for v in r if v in ("Daily", "Purse", "bank", "cash", "Food", "Rent")) for r in labelled.collect()]
+    assert sorted(texts) == sorted([["Daily", "Food", "bank"], ["Daily", "Rent", "bank"], ["Food", "Purse", "cash"],
+                                    ["Purse", "cash"], ["Purse", "Rent", "cash"]])
+    recent = R.recent_activity(ledger).collect()
+    assert sorted(map(repr, recent)) == sorted(map(repr, labelled.select(*recent[0].__fields__).collect()))
+    assert {"Food", "Purse"} < set(recent[0])  # the only one of the later day
+
+
+def test_one_of_repeated_rows_stays_clean(spark):
+    from tally.operators.quality import split_by_findings
+    ledger = _shop(spark)
+    rows = ledger.categories.unionByName(ledger.categories.where("id = 5"))
+    findings = spark.createDataFrame([("categories", 5, "unique_id"), ("categories", 6, "blank_name")],
+                                     "table_name string, id long, rule string")
+    clean, bad = split_by_findings(rows, "categories", findings)
+    assert sorted(r.id for r in clean.collect()) == [5, 7]
+    assert sorted(r.id for r in bad.collect()) == [5, 6]
+
+
+def test_amounts_with_many_decimals_are_not_rounded(spark):
+    from pyspark.sql import functions as F
+
+    from tally.functions.body import Body
+    texts = ['{"amount": 10.00000000001}', '{"amount": 10.50}', '{"amount": 5.00000000001}']
+    df = spark.createDataFrame([(t,) for t in texts], "body string").select(F.try_parse_json("body").alias("obj"))
+    body = Body(F.col("obj"), F.array(F.lit("amount")))
+    got = df.select(body.money("amount").alias("m"), body.positive_id("amount").alias("i")).collect()
+    assert [(r.m, r.i) for r in got] == [(None, None), (D("10.50"), None), (None, None)]
