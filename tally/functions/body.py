@@ -75,9 +75,14 @@ class Body:
         return self.present(name) & (k.isin(*_INTEGER_KINDS, *_FLOAT_KINDS) | k.startswith("DECIMAL"))
 
     def number(self, name: str) -> Column:
-        """The member as DECIMAL(38,10) when it is a JSON number in range."""
-        return F.when(self.is_number(name),
-                      F.try_variant_get(self.obj, f"$.{name}", "decimal(38,10)"))
+        """The member as DECIMAL(38,10) when it is a JSON number in range. One
+        with more decimals never reads as a rounder number than it is: it becomes
+        a billionth more, so 10.00000000001 is no amount of 10.00."""
+        n = F.try_variant_get(self.obj, f"$.{name}", "decimal(38,10)")
+        text = F.try_variant_get(self.obj, f"$.{name}", "string")
+        finer = text.rlike(r"\.\d{10}\d*[1-9]|[1-9.]\d*[eE]-") & (n == F.round(n, 2))
+        n = F.when(finer, n + F.lit("0.000000001").cast("decimal(10,9)")).otherwise(n)
+        return F.when(self.is_number(name), n.cast("decimal(38,10)"))
 
     def money(self, name: str) -> Column:
         """The member as DECIMAL(12,2) when it is a JSON number that fits

@@ -43,6 +43,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _by_month(df: DataFrame) -> bool:
+    """Is `month` a folder partition and not a column of the files?"""
+    return "month" in df.columns and all("/month=" in path for path in df.inputFiles())
+
+
 def read_ledger(spark: SparkSession, root: str, register_views: bool = False,
                 check: bool = True) -> Ledger:
     """Typed scan of the four tables under `root` (`<root>/<table>.parquet`).
@@ -56,7 +61,7 @@ def read_ledger(spark: SparkSession, root: str, register_views: bool = False,
     for name, declared in S.LEDGER_TABLES.items():
         df = read_table(spark, root, name)
         if check:
-            parts = ("month",) if name == "ledger_transactions" else ()
+            parts = ("month",) if name == "ledger_transactions" and _by_month(df) else ()
             df = S.check_schema(df, name, declared, parts)
         frames[name] = df
     ledger = Ledger(frames["users"], frames["accounts"], frames["categories"],

@@ -18,9 +18,7 @@ instead of folding the log in one task:
 
 Each pass is a few joins and windows over the requests and the rows they
 name; opening rows enter only when a request names them. The number of passes
-is the longest chain of requests that depend on each other, which is short in
-practice; `max_passes` bounds it and the replay fails rather than return an
-unsettled answer.
+is at most the longest chain of requests that depend on each other.
 """
 
 from __future__ import annotations
@@ -293,12 +291,7 @@ def _changes(a: DataFrame, b: DataFrame) -> int:
     return x.join(y, x.seq == y._s, "full").where(~F.col("_a").eqNullSafe(F.col("_b"))).count()
 
 
-class ReplayUnsettled(RuntimeError):
-    """The replay did not reach a fixed point within its pass limit."""
-
-
-def replay_entity_requests(ledger: Ledger, requests: DataFrame, now: dt.datetime,
-                           max_passes: int = 50) -> ChangeResult:
+def replay_entity_requests(ledger: Ledger, requests: DataFrame, now: dt.datetime) -> ChangeResult:
     """Apply every user, account and category request of the log in seq order.
 
     Status rows: seq, table, op, status, id (the row written, or null unless
@@ -314,12 +307,11 @@ def replay_entity_requests(ledger: Ledger, requests: DataFrame, now: dt.datetime
         .select("category_id", "account_id").distinct()
         .join(owners, F.col("account_id") == F.col("_oa"), "left").drop("_oa"))
     previous = None
-    for _ in range(max_passes):
+    while True:  # every pass settles at least the earliest request not settled yet
         current = cut_lineage(_pass(ledger, reqs, opening, previous, now, category_accounts))
         if previous is not None and _changes(previous, current) == 0:
             return _result(ledger, current)
         previous = current
-    raise ReplayUnsettled(f"no fixed point after {max_passes} passes")
 
 
 def _result(ledger: Ledger, decided: DataFrame) -> ChangeResult:
@@ -355,4 +347,5 @@ def _result(ledger: Ledger, decided: DataFrame) -> ChangeResult:
     transactions = t.join(gone_accounts, t.account_id == gone_accounts._ga, "left_anti")
     new = ledger.replace(users=users, accounts=accounts, categories=categories, transactions=transactions)
     return ChangeResult(new, status, rejected, {"users": users, "accounts": accounts, "categories": categories,
+                                                "ledger_transactions": transactions,
                                                 "accounts_removed": gone_accounts.withColumnRenamed("_ga", "id")})

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -53,8 +54,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tally/{job}/{uuid.uuid4().hex}"
 
 
-# Lineage copies made inside each open `lineage_scope`, innermost last.
-_SCOPES: list[list[str]] = []
+# Lineage copies made inside the innermost open `lineage_scope`. Every thread
+# has its own, so a stream's batch never files a copy under another job.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("lineage_scope", default=None)
 
 
 @contextmanager
@@ -64,11 +66,11 @@ def lineage_scope(spark: SparkSession) -> Iterator[None]:
     its intermediate copies do not pile up in the shared folder; anything it
     returns must then read only published output."""
     made: list[str] = []
-    _SCOPES.append(made)
+    outer = _SCOPE.set(made)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _SCOPE.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
@@ -86,6 +88,7 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tally/lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    made = _SCOPE.get()
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)

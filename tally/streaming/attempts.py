@@ -66,7 +66,8 @@ def make_step(limit: int, seconds: int):
         t = np.asarray(times, dtype="int64")
         r = np.asarray(rep, dtype="int64")
         n = _recount(t, span_us)
-        emit = (n > limit) & (n != r)
+        # Counts only rise: attempts dropped from the state were counted before.
+        emit = (n > limit) & (n > r)
         r = np.where(emit, n, r)
         watermark_ms = state.getCurrentWatermarkMs()
         keep = t >= (watermark_ms * 1000 - span_us) if watermark_ms > 0 else np.ones(len(t), dtype=bool)

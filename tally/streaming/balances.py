@@ -23,12 +23,12 @@ TX_COLUMNS = S.TRANSACTIONS.fieldNames()
 
 
 def row_fingerprint() -> F.Column:
-    """A 64-bit hash of the whole row as JSON (field names included, so a
-    null in one column cannot pass for a null in another): with the id, the
+    """A 64-bit hash of all columns and of which are null (so a null in one
+    column cannot pass for a null in another): with the id, the
     dedup key. The state then holds 16 bytes per distinct row instead of the
     row; two different rows of one id would have to collide in 64 bits to be
     taken for copies."""
-    return F.xxhash64(F.to_json(F.struct(*TX_COLUMNS)))
+    return F.xxhash64(*TX_COLUMNS, *[F.col(c).isNull() for c in TX_COLUMNS])
 
 
 def balance_updates(stream: DataFrame, rule: BalanceRule = BalanceRule(on_unknown="zero")) -> DataFrame:
