@@ -22,11 +22,16 @@ VALUES = 2 * PERMUTATIONS
 BAND_VALUES = 6
 BANDS = VALUES // BAND_VALUES
 
-# In a bucket, sorted by the rest of the signature, a document's signature is
-# compared with so many before it. Of those alike enough the nearest few are
-# checked first; the others only if that left the two documents apart.
+# In a bucket, sorted by the rest of the signature, a document is compared with
+# so many before it. Of those alike enough the nearest is checked first; the
+# others only if that left the two documents apart.
 REACH = 64
-NEAREST = 4
+NEAREST = 1
+
+# Documents in a bucket are compared by sketches: the set's hashes fall into so
+# many bins, and a byte of the smallest in each is kept. For sets smaller than
+# that a sketch is nearly the set itself.
+BINS = 512
 
 # So many ids, of 8 bytes each, are sent to the texts; more meet them in a shuffle.
 FEW_IDS = 2_000_000
@@ -59,6 +64,28 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One byte for each bin of a sorted set: 0 where it is empty, else 1 to 255."""
+    out = np.zeros(BINS, dtype=np.uint8)
+    bins, first = np.unique(hashes // np.uint64(2**64 // BINS), return_index=True)
+    out[bins.astype(np.int64)] = hashes[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def alikeness(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of two tables of sketches: the estimated similarity, and whether
+    it allows for `share`. `sizes` are the sizes of both sets together.
+
+    Bins draw from the union without putting back, so the estimate's variance
+    falls to nothing as the bins outnumber the union. Four standard deviations
+    and one bin are allowed for."""
+    filled = np.maximum(((one | other) != 0).sum(axis=1), 1)
+    same = ((one == other) & (one != 0)).sum(axis=1)
+    union = np.maximum(sizes / (1 + share), filled)
+    spread = np.sqrt(share * (1 - share) * (union / filled - 1) / np.maximum(union - 1, 1))
+    return same / filled, same + 1 >= filled * (share - 4 * spread)
+
+
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,25 +106,27 @@ def _sign(width: int):
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.array(sizes), pa.array(of_set[:, 0]), pa.array(of_set[:, 1]),
                     pa.array([m.tobytes() for m in marks], pa.binary()),
+                    pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
                                              pa.array(keys.view(np.int64).ravel()))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "marks", "keys"])
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "marks", "sketch", "keys"])
     return sign
 
 
-def _neighbours(least_alike: int, nearest: int):
+def _neighbours(share: float, nearest: int):
     """Pairs of alike documents in rows sorted by (key, rest of the signature).
     Documents that are in one group already are no pair."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            key, node, group = (batch.column(i).to_numpy() for i in range(3))
-            marks = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint8).reshape(-1, VALUES)
+            rows = [batch.column(i).to_numpy() for i in range(4)]
+            rows.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8).reshape(-1, BINS))
             fresh = 0
             if held is not None:
                 fresh = len(held[0])
-                key, node, group, marks = map(np.concatenate, zip(held, (key, node, group, marks)))
-            held = key[-REACH:], node[-REACH:], group[-REACH:], marks[-REACH:]
+                rows = list(map(np.concatenate, zip(held, rows)))
+            held = [column[-REACH:] for column in rows]
+            key, node, group, size, sketches = rows
             later, earlier, alike = [], [], []
             at = np.arange(max(fresh, 1), len(key))
             for lag in range(1, REACH + 1):
@@ -106,11 +135,10 @@ def _neighbours(least_alike: int, nearest: int):
                 if not len(at):
                     break
                 apart = at[group[at] != group[at - lag]]
-                same = (marks[apart] == marks[apart - lag]).sum(axis=1)
-                use = same >= least_alike
+                near, use = alikeness(sketches[apart], sketches[apart - lag], size[apart] + size[apart - lag], share)
                 later.append(apart[use])
                 earlier.append(apart[use] - lag)
-                alike.append(same[use])
+                alike.append(near[use])
             if not later:
                 continue
             later, earlier, alike = map(np.concatenate, (later, earlier, alike))
@@ -158,13 +186,11 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int, width: int)
 
 def _alike_pairs(members: DataFrame, percent: int, nearest: int) -> DataFrame:
     """Distinct (x, y) of documents in different groups that share a bucket and
-    whose signatures do not rule out `percent`. Buckets are dealt out by the
+    whose sketches do not rule out `percent`. Buckets are dealt out by the
     order inside them too, so one that holds most documents is many tasks."""
-    share = percent / 100
-    least = int(VALUES * share - 4 * (VALUES * share * (1 - share)) ** 0.5)
     return cut_lineage(members.repartitionByRange("key", "rest").sortWithinPartitions("key", "rest")
-                       .select("key", "node", "group", "marks")
-                       .mapInArrow(_neighbours(least, nearest), "x long, y long").distinct())
+                       .select("key", "node", "group", "n_shingles", "sketch")
+                       .mapInArrow(_neighbours(percent / 100, nearest), "x long, y long").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text") -> DataFrame:
@@ -190,16 +216,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     """
     docs = docs.select("doc_id", F.col(text).alias("text"))
     signed = cut_lineage(docs.mapInArrow(
-        _sign(width), "doc_id long, n_shingles long, set_a long, set_b long, marks binary, keys array<long>"))
+        _sign(width), "doc_id long, n_shingles long, set_a long, set_b long, marks binary, sketch binary, keys array<long>"))
     one = ["set_a", "set_b"]
     classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*one).agg(F.min("doc_id").alias("node"))
-    nodes = signed.join(classes, one).filter("doc_id = node").select("node", "marks", "keys")
+    nodes = signed.join(classes, one).filter("doc_id = node").select("node", "n_shingles", "marks", "sketch", "keys")
     placed = nodes.select("node", F.posexplode("keys").alias("band", "key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     rest = F.concat(F.substring("marks", F.col("band") * BAND_VALUES + 1, F.lit(VALUES)),
                     F.substring("marks", F.lit(1), F.col("band") * BAND_VALUES))
-    members = cut_lineage(placed.join(shared, "key").join(nodes.select("node", "marks"), "node")
-                          .select("key", "node", "marks", rest.alias("rest")))
+    members = cut_lineage(placed.join(shared, "key").join(nodes.drop("keys"), "node")
+                          .select("key", "node", "n_shingles", "sketch", rest.alias("rest")))
     pairs = _alike_pairs(members.withColumn("group", F.col("node")), percent, NEAREST)
     links = confirmed_links(docs, pairs, percent, width)
     groups = connected_components(links)
