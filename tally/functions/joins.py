@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-_checked: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -21,10 +21,11 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
     Runs one bounded count (`limit(max_rows + 1)`), so it never scans more than
     `max_rows + 1` rows of a large table; the answer is remembered per
-    DataFrame object."""
-    if df not in _checked:
-        _checked[df] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[df]
+    DataFrame object and limit."""
+    answers = _checked.setdefault(df, {})
+    if max_rows not in answers:
+        answers[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return answers[max_rows]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

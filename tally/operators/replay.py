@@ -170,10 +170,12 @@ def fold_partition(batches):
             yield _frame([done])
 
 
-def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime) -> ChangeResult:
+def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime,
+                      last_id: int | None = None) -> ChangeResult:
     """Apply every transaction create, patch and delete of the log in seq
     order. Returns per-request statuses (seq, status, id, account_id,
-    reasons), the new ledger and what to publish."""
+    reasons), the new ledger and what to publish. New ids follow `last_id`, the
+    last one ever given out, or else the largest stored id."""
     b = Body(F.col("obj"), F.col("sent"))
     # Creates: static decisions, exactly as a single batch of posts.
     cr = route_requests(ledger, requests, "transactions", "create")
@@ -192,7 +194,7 @@ def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime) ->
     ])
     creates = cut_lineage(cr.withColumn("status", status).withColumn("reasons", reasons).drop("obj", "body"))
     created = assign_ids(creates.where(F.col("status") == APPLIED),
-                         ledger.transactions.select(F.max("id")).scalar())
+                         ledger.transactions.select(F.max("id")).scalar() if last_id is None else last_id)
 
     # Patches and deletes: static checks first; survivors go into the fold.
     pa = route_requests(ledger, requests, "transactions", "patch").withColumn("kind", F.lit("patch"))

@@ -54,22 +54,27 @@ def labelled_transactions(ledger: Ledger, transfer_label: str = TRANSFER_LABEL)
 def recent_activity(ledger: Ledger, n: int = 25) -> DataFrame:
     """The `n` newest labelled transactions (date, then id, descending).
 
-    Planned as a top-k (TakeOrderedAndProject): each task keeps its own `n`
-    best rows, so only `n` rows per task are shuffled."""
-    return labelled_transactions(ledger).orderBy(F.desc("transaction_date"),
-                                                 F.desc("transaction_id")).limit(n)
+    The winners are found on ids and dates alone, so no description is
+    shuffled for the join to accounts; whole rows are read for those `n` only."""
+    t, a = ledger.transactions, ledger.accounts
+    newest = (t.select("id", "account_id", "transaction_date")
+              .join(a.select(F.col("id").alias("_aid")), F.col("account_id") == F.col("_aid"), "left_semi")
+              .orderBy(F.desc("transaction_date"), F.desc("id")).limit(n).select(F.col("id").alias("_new")).distinct())
+    rows = t.join(F.broadcast(newest), t.id == newest._new, "left_semi")
+    return (labelled_transactions(ledger.replace(transactions=rows))
+            .orderBy(F.desc("transaction_date"), F.desc("transaction_id")).limit(n))
 
 
 def user_activity(ledger: Ledger, email: str) -> DataFrame:
     """Categorised transactions of the users with exactly this email.
 
     The user filter runs first, so the fact join sees only that user's few
-    accounts (broadcast at run time by adaptive execution)."""
+    accounts, which are broadcast after a bounded count."""
     u = ledger.users.where(F.col("email") == F.lit(email)).select(
         F.col("id").alias("_uid"), F.col("name").alias("user_name"))
     a = ledger.accounts.select(F.col("id").alias("_aid"), F.col("user_id").alias("_owner"),
                                F.col("name").alias("account_name"))
-    ua = u.join(a, u._uid == a._owner, "inner")
+    ua = broadcast_if_small(u.join(a, u._uid == a._owner, "inner"))
     c = broadcast_if_small(base=ledger.categories, df=ledger.categories.select(F.col("id").alias("_cid"),
                                                     F.col("name").alias("category_name")))
     t = ledger.transactions

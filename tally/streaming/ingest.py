@@ -13,7 +13,8 @@ Restart safety:
 
 The current ledger is the base snapshot with every committed batch applied:
 rows of ids changed in a batch are replaced by that batch's images (the
-latest batch wins) and balances move by the summed deltas. Long-running
+latest batch wins) and balances move by the summed deltas. New rows get ids
+after the last one ever given out, so a deleted row's id is never used again. Long-running
 streams should fold committed batches into a new base snapshot from time to
 time, so this resolution stays small.
 """
@@ -32,7 +33,7 @@ from tally.ledger import Ledger, read_ledger
 from tally.operators.replay import apply_request_log
 from tally.plans.publish import is_committed, publish
 from tally.schema import MONEY
-from tally.session import lineage_scope
+from tally.session import cut_lineage, lineage_scope
 from tally.streaming.sinks import stream_source
 
 TX_COLUMNS = S.TRANSACTIONS.fieldNames()
@@ -74,6 +75,16 @@ def current_ledger(spark: SparkSession, base: Ledger, out: str) -> Ledger:
     return base.replace(transactions=t, accounts=accounts)
 
 
+def last_issued_id(spark: SparkSession, base: Ledger, out: str) -> int:
+    """The largest transaction id ever given out, also to rows deleted since:
+    every batch lists the ids it created, changed or deleted."""
+    ids = base.transactions.select("id")
+    changed = _committed_batches(spark, out, "ledger_transactions_changed_ids")
+    if changed is not None:
+        ids = ids.unionByName(changed.join(_committed_batch_ids(spark, out), "_batch", "left_semi").select("id"))
+    return ids.agg(F.max("id")).first()[0] or 0
+
+
 def _committed_batch_ids(spark: SparkSession, out: str) -> DataFrame:
     marks = spark.read.text(f"{out}/batches/*/_COMMITTED").select(
         F.regexp_extract(F.input_file_name(), r"/batch=([0-9]+)/", 1).cast("long").alias("_batch")).distinct()
@@ -90,7 +101,8 @@ def ingest_batch(spark: SparkSession, ledger_root: str, out: str):
         ledger = current_ledger(spark, base, out)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         with lineage_scope(spark):
-            result = apply_request_log(ledger, batch, now)
+            # Read once: the batch comes out of a stateful plan.
+            result = apply_request_log(ledger, cut_lineage(batch), now, last_issued_id(spark, base, out))
             publish(spark, {**result.writes, "status": result.status, "rejected": result.rejected}, folder,
                     note=f"batch {batch_id}")
     return apply

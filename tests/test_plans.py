@@ -57,6 +57,20 @@ def test_windows_are_partitioned(ledger):
             assert partition.strip(), args
 
 
+def test_one_users_reads_shuffle_no_transactions(spark, ledger):
+    """Even where accounts as a whole are too large to broadcast."""
+    user = ledger.users.where("role = 'user'").join(ledger.accounts, ledger.users.id == ledger.accounts.user_id,
+                                                    "left_semi").first()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (V.visible_transactions(ledger, user.id), V.search_transactions(ledger, user.id),
+                   R.user_activity(ledger, user.email)):
+            assert re.search(r"BroadcastHashJoin[^\n]*\nLeft keys \[1\]: \[account_id#\d+L?\]\n"
+                             r"Right keys \[1\]: \[_(mine|aid)", plan_text(df))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_account_filter_reaches_the_scan_below_the_windows(ledger):
     text = plan_text(R.running_balance(ledger, 4))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)

@@ -71,6 +71,40 @@ def test_stream_login_audit_equals_batch(spark, sf0001, tmp_path):
     assert got == want
 
 
+def test_ingest_never_reuses_a_deleted_id(spark, tmp_path):
+    import datetime as dt
+    import json
+    from decimal import Decimal
+
+    from tally.streaming.ingest import read_statuses, start_stream_ingest
+    from tests.conftest import frame, small_ledger
+
+    # Made-up ledger and requests: create a row, delete it, create another.
+    t0 = dt.datetime(2026, 1, 1)
+    ledger = small_ledger(
+        spark, users=[(1, "Ann", "ann@example.com", "x", "user", t0)],
+        accounts=[(10, 1, "Daily", "bank", Decimal("0.00"), t0)], categories=[(6, "Salary", "income")],
+        transactions=[(1, 10, 6, "income", Decimal("5.00"), None, dt.date(2026, 1, 2), t0)])
+    root = tmp_path / "ledger"
+    for name, table in (("users", ledger.users), ("accounts", ledger.accounts), ("categories", ledger.categories),
+                        ("ledger_transactions", ledger.transactions)):
+        table.write.parquet(f"{root}/{name}.parquet")
+    body = json.dumps({"account_id": 10, "category_id": 6, "type": "income", "amount": 1,
+                       "transaction_date": "2026-01-02"})
+    log = [(i, dt.datetime(2026, 10, 1, 12, 0, i), 1, *request) for i, request in enumerate(
+        [("POST", "/transactions", body), ("DELETE", "/transactions/2", None), ("POST", "/transactions", body)], 1)]
+    for case, batches in (("one", [log]), ("two", [log[:2], log[2:]])):
+        live, out = tmp_path / case / "live", str(tmp_path / case / "out")
+        for i, rows in enumerate(batches):
+            stage = str(tmp_path / case / f"stage{i}")
+            frame(spark, S.REQUESTS, rows).coalesce(1).write.parquet(stage)
+            _feed(glob.glob(f"{stage}/*.parquet"), str(live / "api_requests.parquet"))
+        start_stream_ingest(spark, str(root), str(live), out, str(tmp_path / case / "ck"),
+                            files_per_batch=1).awaitTermination()
+        assert {r.seq: (r.status, r.id) for r in read_statuses(spark, out).collect()} == {
+            1: ("applied", 2), 2: ("applied", 2), 3: ("applied", 3)}, case
+
+
 def test_stream_ingest_equals_one_replay(spark, sf0001, tmp_path):
     import datetime as dt
 
