@@ -24,9 +24,11 @@ BANDS = VALUES // BAND_VALUES
 
 # In a bucket, sorted by the rest of the signature, a document is compared with
 # so many before it. Of those alike enough the nearest is checked first; the
-# others only if that left the two documents apart.
+# others only if that left the two documents apart. Buckets wider than that are
+# then compared in full, in blocks of so many documents.
 REACH = 64
 NEAREST = 1
+BLOCK = 1024
 
 # Documents in a bucket are compared by sketches: the set's hashes fall into so
 # many bins, and a byte of the smallest in each is kept. For sets smaller than
@@ -151,6 +153,38 @@ def _neighbours(share: float, nearest: int):
     return scan
 
 
+def _block_pairs(share: float):
+    """Pairs of alike documents in rows sorted by (key, block, visits): every
+    visitor of a block meets all documents of other groups that live there."""
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, living = None, []
+        for batch in batches:
+            place_of = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)], axis=1)
+            rows = [batch.column(i).to_numpy() for i in range(3, 6)]
+            rows.append(np.frombuffer(b"".join(batch.column(6).to_pylist()), dtype=np.uint8).reshape(-1, BINS))
+            starts = np.flatnonzero(np.any(place_of[1:] != place_of[:-1], axis=1)) + 1
+            for first, last in zip([0, *starts], [*starts, len(place_of)]):
+                here, visits = tuple(place_of[first, :2]), place_of[first, 2]
+                if here != place:
+                    place, living = here, []
+                if not visits:
+                    living.append([column[first:last] for column in rows])
+                    continue
+                if not living:
+                    continue
+                living = [list(map(np.concatenate, zip(*living)))]
+                node, group, size, sketches = living[0]
+                for visitor, of_group, of_size, of_sketch in zip(*(column[first:last] for column in rows)):
+                    # Sets of too different sizes cannot be alike.
+                    near = np.flatnonzero((group != of_group) & (size >= share * of_size) & (of_size >= share * size))
+                    _, use = alikeness(sketches[near], of_sketch, size[near] + of_size, share)
+                    found = node[near[use]]
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(found, visitor)), pa.array(np.maximum(found, visitor))], names=["x", "y"])
+    return meet
+
+
 @F.arrow_udf(T.LongType())
 def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     """How many hashes two packed sorted sets have in common."""
@@ -193,6 +227,34 @@ def _alike_pairs(members: DataFrame, percent: int, nearest: int) -> DataFrame:
                        .mapInArrow(_neighbours(percent / 100, nearest), "x long, y long").distinct())
 
 
+def _wide_bucket_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct (x, y) like those of `_alike_pairs`, from buckets with more
+    documents than its reach, whatever their distance there.
+
+    A bucket's documents live in blocks. Those outside its largest group visit
+    every block, which covers all pairs of different groups; a bucket that is
+    one large group and a few others costs few visits."""
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
+    wide = (sizes.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
+                                     F.max(F.struct("n", "group")).alias("largest"))
+            .filter((F.col("n") > REACH) & (F.col("groups") > 1))
+            .select("key", F.col("largest.group").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    rows = members.join(wide, "key")
+    columns = ["node", "group", "n_shingles", "sketch"]
+    living = rows.select("key", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(0).alias("visits"), *columns)
+    visiting = (rows.filter(F.col("group") != F.col("largest"))
+                .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                        F.lit(1).alias("visits"), *columns))
+    return cut_lineage(living.unionByName(visiting).repartition("key", "block")
+                       .sortWithinPartitions("key", "block", "visits")
+                       .mapInArrow(_block_pairs(percent / 100), "x long, y long").distinct())
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links."""
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("x"), F.col("component").alias("y"))))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text") -> DataFrame:
     """The group of near-duplicates every document belongs to.
 
@@ -204,9 +266,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     Documents with equal sets are one node. Each node's min-max signature is cut
     into bands; nodes equal in a band share a bucket. Inside a bucket nodes
     are sorted by the rest of their signatures, which puts the most alike side
-    by side, and compared with those near them, so a bucket of n nodes costs n
-    steps and not n * n. Every pair that may be alike enough is confirmed on the
-    two whole sets, unless confirmed links already connect it.
+    by side, and compared with those near them: n steps join a large group of n
+    copies. What is still apart in a bucket wider than that is then compared in
+    full. Every pair that may be alike enough is confirmed on the two whole
+    sets, unless confirmed links already connect it.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group) and
     kept (whether that is the document itself). Texts that are null or have no
@@ -229,10 +292,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     pairs = _alike_pairs(members.withColumn("group", F.col("node")), percent, NEAREST)
     links = confirmed_links(docs, pairs, percent, width)
     groups = connected_components(links)
-    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    others = _alike_pairs(grouped, percent, REACH).join(pairs, ["x", "y"], "left_anti")
-    more = confirmed_links(docs, others, percent, width)
-    groups = connected_components(more.unionByName(groups.select(F.col("node").alias("x"), F.col("component").alias("y"))))
+    for find in (lambda grouped: _alike_pairs(grouped, percent, REACH),
+                 lambda grouped: _wide_bucket_pairs(grouped, percent)):
+        grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        others = find(grouped).join(pairs, ["x", "y"], "left_anti")
+        groups = _joined(groups, confirmed_links(docs, others, percent, width))
+        pairs = pairs.unionByName(others)
     component = F.coalesce("component", "node", "doc_id")
     known = F.col("doc_id").isNotNull()
     return (signed.select("doc_id", "n_shingles", *one).join(classes, one, "left").join(groups, "node", "left")

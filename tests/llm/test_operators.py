@@ -117,6 +117,20 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_a_wide_bucket_is_compared_in_full(spark, monkeypatch):
+    """Made-up sketches: all differ but the first and the last, which the scan
+    of near neighbours never brings together."""
+    rnd = random.Random(8)
+    rows = [(1, i, i % 97, i % 97, 400, bytearray(rnd.randbytes(near.BINS))) for i in range(150)]
+    rows[149] = (1, 149, 149, 149, 400, rows[0][5])
+    rows[140] = (1, 140, 0, 0, 400, rows[0][5])  # already in the first one's group
+    members = spark.createDataFrame(rows, "key long, node long, rest long, group long, n_shingles long, sketch binary")
+    monkeypatch.setattr(near, "BLOCK", 16)
+    found = {tuple(r) for r in near._wide_bucket_pairs(members, 85).collect()}
+    assert found == {(0, 149), (140, 149)}
+    assert near._wide_bucket_pairs(members.filter("node < 60"), 85).count() == 0
+
+
 def test_shared_lines_leave_all_but_the_last(docs, empty):
     key = lambda line: _lower(line.strip(" \t\n\x0b\x0c\r"))
     holders = {}
