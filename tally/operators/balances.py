@@ -9,7 +9,7 @@ the much smaller result to the accounts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,31 @@ def account_balances(ledger: Ledger) -> DataFrame:
             .select(F.col("id").alias("account_id"), "computed_balance", "transaction_count"))
 
 
+def month_end_balances(ledger: Ledger) -> DataFrame:
+    """Opening balance, income, expense and closing balance of every account for
+    each month ('yyyy-MM') from its first movement to the ledger's last month,
+    months without movements included. Starts from zero, so the last closing
+    balance is the signed sum of the history; types other than income and
+    expense move nothing.
+
+    Movements are summed per (account, month) first. The window then sees an
+    account's active months only, and each is repeated up to the next one."""
+    amount = lambda kind: F.coalesce(F.sum(F.when(F.col("type") == kind, F.col("amount"))), F.lit(0)).cast(SUM_TYPE)
+    active = (ledger.transactions.groupBy("account_id", F.trunc("transaction_date", "month").alias("first"))
+              .agg(amount("income").alias("income"), amount("expense").alias("expense")))
+    last = ledger.transactions.select(F.trunc(F.max("transaction_date"), "month")).scalar()
+    by_month = Window.partitionBy("account_id").orderBy("first")
+    closing = F.sum(F.col("income") - F.col("expense")).over(by_month).cast(SUM_TYPE)
+    spans = (active.withColumn("closing_balance", closing)
+             .withColumn("until", F.coalesce(F.add_months(F.lead("first").over(by_month), -1), last)))
+    months = spans.select("*", F.posexplode(F.sequence("first", "until", F.expr("interval 1 month"))).alias("quiet", "day"))
+    moved = lambda name: F.when(F.col("quiet") == 0, F.col(name)).otherwise(F.lit(0)).cast(SUM_TYPE)
+    return (months.join(ledger.accounts.select(F.col("id").alias("_aid")), F.col("account_id") == F.col("_aid"))
+            .select("account_id", F.date_format("day", "yyyy-MM").alias("month"),
+                    (F.col("closing_balance") - moved("income") + moved("expense")).cast(SUM_TYPE).alias("opening_balance"),
+                    moved("income").alias("total_income"), moved("expense").alias("total_expense"), "closing_balance"))
+
+
 def reconcile_balances(ledger: Ledger) -> DataFrame:
     """Stored against computed balance for every account, ordered by id."""
     return (_with_history(ledger, ledger.rule)

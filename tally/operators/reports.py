@@ -131,6 +131,32 @@ def monthly_cash_flow(ledger: Ledger) -> DataFrame:
             .drop("user_id"))
 
 
+def restated_months(ledger: Ledger) -> DataFrame:
+    """Months of a user whose income or expense changed after the month was
+    over: the sums without the rows entered late, and the sums as they stand.
+    A row is late if it was created on or after the first day of the month that
+    follows its transaction date. Transfers never count.
+
+    Summed per (account, month) before the joins, like `monthly_cash_flow`."""
+    month = F.trunc("transaction_date", "month")
+    t = (ledger.transactions.where(F.col("type").isin("income", "expense"))
+         .select("account_id", "type", "amount", month.alias("_first"),
+                 (F.col("created_at") >= F.add_months(month, 1).cast("timestamp_ntz")).alias("_late")))
+    total = lambda kind, rows: F.sum(F.when((F.col("type") == kind) & rows, F.col("amount")))
+    on_time, every = ~F.col("_late"), F.lit(True)
+    sums = {"closed_income": total("income", on_time), "closed_expense": total("expense", on_time),
+            "current_income": total("income", every), "current_expense": total("expense", every)}
+    per_account = t.groupBy("account_id", "_first").agg(
+        F.count_if("_late").alias("late_count"), *(column.alias(name) for name, column in sums.items()))
+    a = ledger.accounts.select(F.col("id").alias("_aid"), F.col("user_id").alias("_uid"))
+    u = ledger.users.select(F.col("id").alias("user_id"))
+    return (per_account.join(a, per_account.account_id == a._aid).join(u, F.col("_uid") == u.user_id)
+            .groupBy("user_id", F.date_format("_first", "yyyy-MM").alias("month"))
+            .agg(F.sum("late_count").alias("late_count"),
+                 *(F.coalesce(F.sum(name), F.lit(0)).cast(SUM_TYPE).alias(name) for name in sums))
+            .where("late_count > 0"))
+
+
 def above_average_accounts(ledger: Ledger) -> DataFrame:
     """Accounts with a stored balance strictly above the exact mean balance.
 

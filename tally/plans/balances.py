@@ -22,6 +22,10 @@ def account_balances_job(spark: SparkSession, root: str) -> DataFrame:
     return B.account_balances(open_ledger(spark, root))
 
 
+def month_end_balances_job(spark: SparkSession, root: str) -> DataFrame:
+    return B.month_end_balances(open_ledger(spark, root))
+
+
 def reconcile_balances_job(spark: SparkSession, root: str) -> DataFrame:
     return B.reconcile_balances(open_ledger(spark, root))
 

@@ -71,6 +71,10 @@ def monthly_cash_flow_job(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_cash_flow(open_ledger(spark, root))
 
 
+def restated_months_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.restated_months(open_ledger(spark, root))
+
+
 def above_average_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     return R.above_average_accounts(open_ledger(spark, root))
 

@@ -9,6 +9,7 @@ import pytest
 
 from tally import schema as S
 from tally.ledger import read_ledger
+from tally.operators import balances as B
 from tally.operators import reports as R
 from tally.operators.attempts import flag_excess_attempts
 from tests.conftest import small_ledger
@@ -134,3 +135,24 @@ def test_amounts_with_many_decimals_are_not_rounded(spark):
     body = Body(F.col("obj"), F.array(F.lit("amount")))
     got = df.select(body.money("amount").alias("m"), body.positive_id("amount").alias("i")).collect()
     assert [(r.m, r.i) for r in got] == [(None, None), (D("10.50"), None), (None, None)]
+
+
+def test_month_end_balances_fill_quiet_months(spark):
+    day = lambda m, d=15: dt.date(2026, m, d)
+    accounts = [(i, 1, f"a{i}", "cash", D("7.00"), T0) for i in (1, 2, 3)]
+    rows = [(1, 1, None, "income", D("10.00"), None, day(1), T0), (2, 1, None, "expense", D("4.00"), None, day(4), T0),
+            (3, 2, None, "transfer", D("9.00"), None, day(4), T0), (4, 99, None, "income", D("1.00"), None, day(5), T0)]
+    got = B.month_end_balances(small_ledger(spark, accounts=accounts, transactions=rows)).collect()
+    assert sorted((r[0], r[1], *map(int, r[2:])) for r in got) == [
+        (1, "2026-01", 0, 10, 0, 10), (1, "2026-02", 10, 0, 0, 10), (1, "2026-03", 10, 0, 0, 10),
+        (1, "2026-04", 10, 0, 4, 6), (1, "2026-05", 6, 0, 0, 6), (2, "2026-04", 0, 0, 0, 0), (2, "2026-05", 0, 0, 0, 0)]
+
+
+def test_restated_months_count_from_the_first_of_the_next(spark):
+    end = dt.datetime(2026, 2, 1)
+    row = lambda i, typ, amount, at: (i, 1, None, typ, D(amount), None, dt.date(2026, 1, 31), at)
+    rows = [row(1, "income", "10.00", end - dt.timedelta(microseconds=1)), row(2, "income", "5.00", end),
+            row(3, "expense", "5.00", end), row(4, "transfer", "8.00", end)]
+    ledger = small_ledger(spark, users=[(1, "Ann", "a@x", "h", "user", T0)],
+                          accounts=[(1, 1, "a", "cash", D("0.00"), T0)], transactions=rows)
+    assert [(r[0], r[1], *map(int, r[2:])) for r in R.restated_months(ledger).collect()] == [(1, "2026-01", 2, 10, 0, 15, 5)]
