@@ -12,10 +12,14 @@ parts such that equal ones always meet, and each part sorts its own.
   That settles the inside of long copies, where it is equal as a whole.
 * Where it differs, as at the ends of a passage, it goes to the anchor's part,
   which sorts the suffixes and reads from their order what has come before.
+* An anchor with very many different texts, as at the ends of a passage that a
+  third of all documents have, would fill its part. Its windows are dealt out
+  one by one instead, each by a hash of all its bytes.
 
 What one batch or group of documents holds several times is settled there, and
-only the smallest document's goes on. A passage found in a third of all
-documents reaches its part once per group, not once per document.
+only the smallest document's goes on. So neither the inside of a common passage
+nor a window at its ends reaches a part more than once per group, and of an
+anchor's different texts a group names a few at most.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ BLOCK = 1 << 20
 # Text that one group or part holds, unless there would be too few of them.
 GROUP_BYTES = 1 << 24
 MIN_GROUPS = 128
+# Different texts around one anchor that its part sorts.
+MOST_TEXTS = 4096
 
 # Documents and parts exchange packed columns, addressed to a group or a part.
 _COLUMNS = ("a", "b", "c", "d", "e")
@@ -43,6 +49,8 @@ ASK = 0     # to a part: what documents have
 SHARED = 1  # to a group: anchors that other documents have too (anchor, doc)
 SPAN = 2    # to a group: stretches to remove (doc, begin, end)
 TEXT = 3    # to a group: texts to send to a part (anchor, doc, begin, windows)
+SPREAD = 4  # to a group: texts to send window by window (doc, begin, windows)
+WINDOW = 5  # to a part: single windows (hash, other hash, doc, begin)
 
 
 def anchors(text: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -145,6 +153,20 @@ def _in_several(new: np.ndarray) -> np.ndarray:
     return ~new | ~np.append(new[1:], True) if len(new) else new
 
 
+def _held_earlier(docs: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    """Rows whose hashes a smaller document has too."""
+    order = np.lexsort((docs, *hashes))
+    held = np.zeros(len(docs), dtype=bool)
+    held[order] = docs[order] != _first_of_run(_runs(*(h[order] for h in hashes)), docs[order])
+    return held
+
+
+def _run_sizes(new: np.ndarray) -> np.ndarray:
+    """For every row, how many its run has."""
+    run = np.cumsum(new) - 1
+    return np.bincount(run)[run]
+
+
 def _ask(length: int, groups: int):
     """Send every anchor to its part; anchors that several documents of the
     batch have go back to those documents at once."""
@@ -186,7 +208,12 @@ def _answer_anchors(groups: int):
 
 def _compare(length: int, groups: int):
     """Send a hash of the text that each shared anchor's windows cover. Where
-    several documents of the group have the same, all but the smallest lose it."""
+    several documents of the group have the same, all but the smallest lose it.
+
+    Of an anchor with more different texts than the group's share of
+    `MOST_TEXTS`, the part only hears that it is one, by a row without windows."""
+    few = max(2, MOST_TEXTS // groups)
+
     def compare(texts: pa.Table, told: pa.Table) -> pa.Table:
         pair = lambda hashes, docs: tb.mix(hashes ^ tb.mix(docs.astype(np.uint64)))
         hashes, docs = _read(told, SHARED, "u1", "i8")
@@ -211,32 +238,74 @@ def _compare(length: int, groups: int):
         new = _runs(hashes, cover)
         lost = docs != _first_of_run(new, docs)
         stays = np.flatnonzero(~lost)
+        new = _runs(hashes[stays])
+        many = _run_sizes(new) > few
+        spread, named = stays[many], stays[many & new]
+        stays = np.concatenate((stays[~many], named))
+        told_windows = windows.copy()
+        told_windows[named] = 0
         stays = stays[np.lexsort((begin[stays], docs[stays]))]
         return pa.concat_tables([
-            _messages(ASK, _place(hashes[stays], groups), *(c[stays] for c in (hashes, cover, docs, begin, windows))),
+            _messages(ASK, _place(hashes[stays], groups), *(c[stays] for c in (hashes, cover, docs, begin, told_windows))),
+            _messages(SPREAD, _place(docs[spread], groups), *(c[spread] for c in (docs, begin, windows))),
             _spans(groups, docs[lost], begin[lost], begin[lost] + windows[lost] + length - 1)])
     return compare
 
 
 def _answer_compared(length: int, groups: int):
     """Remove what a smaller document has as a whole. Where an anchor has
-    unequal texts around it, ask the smallest document of each for the text."""
+    unequal texts around it, ask the smallest document of each for the text, or
+    for its single windows if they are too many for one part."""
     def answer(table: pa.Table) -> pa.Table:
         columns = _read(table, ASK, "u8", "u8", "i8", "i8", "i8")
         order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
         hashes, cover, docs, begin, windows = (c[order] for c in columns)
-        new = _runs(hashes, cover)
-        lost = docs != _first_of_run(new, docs)
+        crowded = np.unique(hashes[windows == 0])
+        hashes, cover, docs, begin, windows = (c[windows > 0] for c in (hashes, cover, docs, begin, windows))
+        lost = docs != _first_of_run(_runs(hashes, cover), docs)
         mixed = ~lost & np.isin(hashes, hashes[cover != _first_of_run(_runs(hashes), cover)])
+        spread = ~lost & (np.isin(hashes, crowded) | (mixed & (_run_sizes(_runs(hashes)) > MOST_TEXTS)))
+        mixed &= ~spread
         return pa.concat_tables([
             table.filter(pa.compute.not_equal(table["kind"], ASK)),
             _spans(groups, docs[lost], begin[lost], begin[lost] + windows[lost] + length - 1),
-            _messages(TEXT, _place(docs[mixed], groups), *(c[mixed] for c in (hashes, docs, begin, windows)))])
+            _messages(TEXT, _place(docs[mixed], groups), *(c[mixed] for c in (hashes, docs, begin, windows))),
+            _messages(SPREAD, _place(docs[spread], groups), *(c[spread] for c in (docs, begin, windows)))])
     return answer
 
 
+def window_hashes(text: np.ndarray, begin: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of the `length` bytes from every place in `begin`."""
+    words = np.ndarray(len(text) - 7, dtype="<u8", buffer=text, strides=(1,))
+    one, other = np.zeros(len(begin), dtype=np.uint64), np.ones(len(begin), dtype=np.uint64)
+    for k in [*range(0, length - 8, 8), length - 8]:
+        word = words[begin + k]
+        one = tb.mix((one ^ word) + np.uint64(0x9E3779B97F4A7C15))
+        other = tb.mix((other ^ word) * np.uint64(0xC2B2AE3D27D4EB4F))
+    return one, other
+
+
+def _single_windows(texts: pa.Table, docs: np.ndarray, begin: np.ndarray, windows: np.ndarray,
+                    length: int) -> list[np.ndarray]:
+    """(hash, other hash, doc, begin) of every window of the texts asked for."""
+    order = np.argsort(docs, kind="stable")
+    docs, begin, windows = docs[order], begin[order], windows[order]
+    found = [tuple(np.zeros(0, t) for t in ("u8", "u8", "i8", "i8"))]
+    for row in np.flatnonzero(np.isin(texts["doc_id"].to_numpy(), docs)):
+        doc = texts["doc_id"][row].as_py()
+        mine = slice(np.searchsorted(docs, doc), np.searchsorted(docs, doc, side="right"))
+        at = np.concatenate([np.arange(b, b + n) for b, n in zip(begin[mine], windows[mine])])
+        text = np.frombuffer(texts["text"][row].as_buffer() or b"", dtype=np.uint8)
+        at = at[at + length <= len(text)]
+        if len(at):
+            found.append((*window_hashes(text, at, length), np.full(len(at), doc), at))
+    return [np.concatenate(c) for c in zip(*found)]
+
+
 def _send_texts(length: int, groups: int):
-    """Send the texts asked for to the parts of their anchors."""
+    """Send the texts asked for to the parts of their anchors, and single
+    windows to parts of their own. Where several documents of the group have the
+    same window, all but the smallest lose it."""
     widest = 2 * length - ANCHOR
 
     def send(texts: pa.Table, told: pa.Table) -> pa.Table:
@@ -250,9 +319,13 @@ def _send_texts(length: int, groups: int):
                 size = int(windows[i]) + length - 1
                 held = np.frombuffer(value.as_buffer() or b"", dtype=np.uint8)[begin[i]:begin[i] + size]
                 pieces[i, :len(held)] = held
+        one, other, of, at = _single_windows(texts, *_read(told, SPREAD, "i8", "i8", "i8"), length)
+        lost = _held_earlier(of, one, other)
+        spans = zip(_read(told, SPAN, "i8", "i8", "i8"), (of[lost], at[lost], at[lost] + length))
         return pa.concat_tables([
-            _spans(groups, *_read(told, SPAN, "i8", "i8", "i8")),
-            _messages(ASK, _place(hashes, groups), pieces, docs, begin)])
+            _spans(groups, *map(np.concatenate, spans)),
+            _messages(ASK, _place(hashes, groups), pieces, docs, begin),
+            _messages(WINDOW, _place(one[~lost], groups), *(c[~lost] for c in (one, other, of, at)))])
     return send
 
 
@@ -284,9 +357,12 @@ def _answer_texts(length: int, groups: int):
         piece, earlier = earlier_windows(pieces, docs, length)
         count = pieces[:, -1].astype(np.int64)
         window = (np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + begin[piece])[earlier]
+        one, other, of, at = _read(table, WINDOW, "u8", "u8", "i8", "i8")
+        lost = _held_earlier(of, one, other)
+        docs, window = np.concatenate((docs[piece[earlier]], of[lost])), np.concatenate((window, at[lost]))
         return pa.concat_tables([
-            table.filter(pa.compute.not_equal(table["kind"], ASK)),
-            _spans(groups, docs[piece[earlier]], window, window + length)])
+            table.filter(pa.compute.equal(table["kind"], SPAN)),
+            _spans(groups, docs, window, window + length)])
     return answer
 
 

@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,7 +161,9 @@ def test_languages_of_held_out_documents(spark, sf001, docs, empty):
     assert language.identify_language(empty, F.lit(True)).count() == 0
 
 
-def test_repeated_passages_match_every_window(docs, empty):
+@pytest.mark.parametrize("most_texts", [repeats.MOST_TEXTS, 1])
+def test_repeated_passages_match_every_window(docs, empty, monkeypatch, most_texts):
+    monkeypatch.setattr(repeats, "MOST_TEXTS", most_texts)
     seen, want = {}, {}
     for r in sorted(_rows()):
         text = (r[1] or "").encode()
@@ -174,6 +178,21 @@ def test_repeated_passages_match_every_window(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_common_passage_fills_no_part():
+    """Made-up texts that share a passage and differ on both sides of it."""
+    rnd = random.Random(5)
+    passage = rnd.randbytes(80)
+    texts = pa.table({"doc_id": list(range(1000)), "text": [rnd.randbytes(60) + passage + rnd.randbytes(60) for _ in range(1000)]})
+    groups = repeats.MIN_GROUPS
+    told = pa.Table.from_batches(repeats._ask(50, groups)(iter(texts.to_batches())))
+    told = repeats._compare(50, groups)(texts, told)
+    anchors = repeats._read(told, repeats.ASK, "u8")[0]
+    assert np.unique(anchors, return_counts=True)[1].max() <= repeats.MOST_TEXTS // groups
+    told = repeats._send_texts(50, groups)(texts, repeats._answer_compared(50, groups)(told))
+    windows = repeats._read(told, repeats.WINDOW, "u8")[0]
+    assert len(windows) == len(np.unique(windows)) > 1000
+
+
 def test_quality_counts_and_votes(spark, sf001, docs, empty):
     failed = F.expr("n_words < 50")
     rows = {r["doc_id"]: r for r in quality.judge_quality(docs, failed).collect()}
