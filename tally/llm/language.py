@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tally.llm import textbytes as tb
 
@@ -97,6 +98,13 @@ def _has_letter(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+@F.arrow_udf(T.BooleanType())
+def has_letter(texts: pa.Array) -> pa.Array:
+    """Whether each text has a letter; null has none."""
+    found = [_has_letter(text, offsets) for _, _, text, offsets in tb.text_slices(texts)]
+    return pa.array(np.concatenate([np.zeros(0, dtype=bool), *found]))
+
+
 def _sample(labelled: DataFrame, max_docs: int) -> DataFrame:
     """About `max_docs` documents of each language, chosen by a hash of the id;
     all of them where there are fewer. One row per language is collected."""
@@ -185,6 +193,9 @@ def identify_language(docs: DataFrame, learn_from: Column, min_lead: float = 0.0
 
 def with_a_language(docs: DataFrame) -> DataFrame:
     """The rows of `docs` whose text is in some language; those without a
-    letter go. Learns from all rows with a known `lang`."""
+    letter go. Learns from all rows with a known `lang`; if there is none, every
+    text with a letter stays."""
     model = fit_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.filter(has_letter("text"))
     return docs.filter(language_of(F.col("text"), model)["lang_pred"] != UNKNOWN)

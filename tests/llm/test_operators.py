@@ -161,6 +161,13 @@ def test_languages_of_held_out_documents(spark, sf001, docs, empty):
     assert language.identify_language(empty, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("labelled", [True, False])
+def test_only_texts_without_a_letter_have_no_language(docs, labelled):
+    table = docs if labelled else docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in language.with_a_language(table).collect()}
+    assert kept == {r[0] for r in _rows()} - {62, 63, 64, 65, 68}
+
+
 @pytest.mark.parametrize("most_texts", [repeats.MOST_TEXTS, 1])
 def test_repeated_passages_match_every_window(docs, empty, monkeypatch, most_texts):
     monkeypatch.setattr(repeats, "MOST_TEXTS", most_texts)
