@@ -46,11 +46,11 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(host, to, pages): how many pages of a host link to a host.
+    """(host, to, share): the share of a host's pages that link to a host.
 
     Links are `href` attributes; a relative one stays on its host. A host and
     the domain above it (blog.example.org, example.org) count as linked both
-    ways, once for each page, because one owner runs them.
+    ways, on every page, because one owner runs them.
     """
     target = r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)"
     absolute = r"(?i)^(?:https?:)?//([^/?#]+)"
@@ -58,39 +58,47 @@ def host_links(pages: DataFrame) -> DataFrame:
                         lambda link: F.regexp_extract(link, absolute, 1))
     linked = (pages.select("host", F.explode(F.array_distinct(named)).alias("to"))
               .select("host", F.when(F.col("to") == "", F.col("host")).otherwise(lower_ascii(F.col("to"))).alias("to")))
-    above = pages.select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("to")).filter("to <> ''")
-    return (linked.unionByName(above).unionByName(above.select(F.col("to").alias("host"), F.col("host").alias("to")))
-            .filter("host <> ''").groupBy("host", "to").agg(F.count("*").alias("pages")))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("size"))
+    shares = (linked.groupBy("host", "to").agg(F.count("*").alias("pages")).join(sizes, "host")
+              .select("host", "to", (F.col("pages") / F.col("size")).alias("share")))
+    above = sizes.select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("to"),
+                         F.lit(1.0).alias("share")).filter("to <> ''")
+    below = above.select(F.col("to").alias("host"), F.col("host").alias("to"), "share")
+    return (shares.unionByName(above).unionByName(below)
+            .filter("host <> ''").groupBy("host", "to").agg(F.sum("share").alias("share")))
 
 
 def host_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
-    """Trust and distrust reaching every host: (host, trust, distrust).
-
-    `seeds` holds (host, trust, distrust), the mass each host starts with.
-    Trust follows links to the hosts they name; distrust runs backwards, from a
-    bad host to those that link to it. Both are personalised PageRank: each
-    round passes on `damping` of a host's mass and adds the seed's own share. A
-    host with no links to pass along keeps its mass. One narrow join and one
-    sum per round; the sum is taken before the shuffle, so a host that all
-    others link to is no burden.
+    """Trust and distrust of every host that any reaches: (host, trust, distrust).
+
+    `seeds` holds (host, trust, distrust), from 0 to 1, what each host starts
+    with. Trust follows links to the hosts they name; distrust runs backwards,
+    from a bad host to those that link to it. Both are personalised PageRank: a
+    surfer who goes on with probability `damping` ends on a bad page as often as
+    the host where they set out is distrusted, and on a trusted page, going
+    against the links, as often as it is trusted. So both stay from 0 to 1,
+    however many pages a host has. One that no link passes anything keeps what
+    it started with. One narrow join and one sum per round; the sum is taken
+    before the shuffle, so a host that all others link to is no burden.
     """
-    both = (links.select(F.lit("trust").alias("kind"), "host", "to", "pages")
+    both = (links.select(F.lit("trust").alias("kind"), "host", "to", "share")
             .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"),
-                                      F.col("host").alias("to"), "pages")))
-    out = both.groupBy("kind", "host").agg(F.sum("pages").alias("all_pages"))
-    steps = cut_lineage(both.join(out, ["kind", "host"])
-                        .select("kind", "host", "to", (F.col("pages") / F.col("all_pages")).alias("part")))
-    start = cut_lineage(
-        seeds.select("host", F.lit("trust").alias("kind"), F.col("trust").cast("double").alias("mass"))
-        .unionByName(seeds.select("host", F.lit("distrust").alias("kind"),
-                                  F.col("distrust").cast("double").alias("mass"))).filter("mass > 0"))
-    mass = start
+                                      F.col("host").alias("to"), "share")))
+    whole = cut_lineage(both.groupBy("kind", "to").agg(F.sum("share").alias("whole")))
+    steps = cut_lineage(both.join(whole, ["kind", "to"])
+                        .select("kind", "host", "to", (F.col("share") / F.col("whole")).alias("part")))
+    start = (seeds.select("host", F.lit("trust").alias("kind"), F.col("trust").cast("double").alias("mass"))
+             .unionByName(seeds.select("host", F.lit("distrust").alias("kind"),
+                                       F.col("distrust").cast("double").alias("mass"))).filter("mass > 0"))
+    linked = whole.select("kind", F.col("to").alias("host"), F.lit(1 - damping).alias("kept"))
+    start = cut_lineage(start.join(linked, ["kind", "host"], "left")
+                        .select("kind", "host", "mass", (F.col("mass") * F.coalesce("kept", F.lit(1.0))).alias("own")))
+    own = start.select("kind", "host", F.col("own").alias("mass"))
+    mass = start.select("kind", "host", "mass")
     for _ in range(rounds):
-        moved = (mass.join(steps, ["kind", "host"], "left")
-                 .select("kind", F.coalesce("to", "host").alias("host"),
-                         (F.col("mass") * F.coalesce("part", F.lit(1.0)) * damping).alias("mass")))
-        mass = (moved.unionByName(start.withColumn("mass", F.col("mass") * (1 - damping)))
-                .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
+        moved = (mass.join(steps, ["kind", "host"])
+                 .select("kind", F.col("to").alias("host"), (F.col("mass") * F.col("part") * damping).alias("mass")))
+        mass = moved.unionByName(own).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
     pick = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
     return mass.groupBy("host").agg(pick("trust"), pick("distrust"))
 
@@ -99,9 +107,10 @@ def judge_pages(pages: DataFrame, rules: list[UrlRule], max_distrust: float = 0.
     """page_id, host, path, rule, verdict and the host's trust and distrust.
 
     The longest rule that fits a url decides it. Every other page follows its
-    host: blocked when distrust is more than `max_distrust` of all mass that
-    reached the host. A page that a rule blocks seeds its host with distrust;
-    every other page, ruled or not, with trust.
+    host: blocked when distrust is more than `max_distrust` of the whole, which
+    is trust, distrust and what is left to 1, as neither. A host starts with the
+    share of its pages that a rule allows as trust, and of those that a rule
+    blocks as distrust; pages without a rule, which are to be judged, give none.
 
     Null urls and urls without `://` have an empty host and path, fit no rule,
     and are allowed: nothing speaks against them. Null html has no links.
@@ -110,10 +119,13 @@ def judge_pages(pages: DataFrame, rules: list[UrlRule], max_distrust: float = 0.
     read = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     read = read.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("fit.verdict") == "block", F.lit(False))
+    allowed = F.coalesce(F.col("fit.verdict") == "allow", F.lit(False))
     seeds = read.filter("host <> ''").groupBy("host").agg(
-        F.count_if(~blocked).alias("trust"), F.count_if(blocked).alias("distrust"))
+        (F.count_if(allowed) / F.count("*")).alias("trust"), (F.count_if(blocked) / F.count("*")).alias("distrust"))
     scores = host_trust(seeds, host_links(read))
-    bad = F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust"))
+    whole = F.greatest(F.lit(1.0), F.col("trust") + F.col("distrust"))
+    # Sums of fractions differ in their last digits with the order of rows.
+    bad = F.round(F.col("distrust") - max_distrust * whole, 9) > 0
     return (read.drop("html").join(scores, "host", "left")
             .select("page_id", "host", "path", F.col("fit.name").alias("rule"),
                     F.coalesce("fit.verdict", F.when(bad, "block").otherwise("allow")).alias("verdict"),

@@ -233,6 +233,20 @@ def test_url_rules_and_link_trust(spark):
     assert urls.judge_pages(pages.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 300])
+def test_a_host_is_judged_alike_whatever_its_size(spark, size):
+    """Made-up hosts: one links to a blocked host only, one to a good one on most pages."""
+    link = '<a href="http://{}/x">'.format
+    rows = [("http://bad.net/{}", "", 10), ("http://good.org/{}", "", 10), ("http://friend.info/{}", link("bad.net"), size),
+            ("http://fair.info/{}", link("good.org") + '<a href="/">', 3 * size), ("http://fair.info/b{}", link("bad.net"), size)]
+    pages = spark.createDataFrame([(i, url.format(i), html) for url, html, n in rows for i in range(n)],
+                                  "page_id long, url string, html string")
+    judged = urls.judge_pages(pages, [urls.UrlRule("block", "bad.net"), urls.UrlRule("allow", "good.org")])
+    got = {tuple(r) for r in judged.select("host", "verdict", F.round("trust", 6), F.round("distrust", 6)).distinct().collect()}
+    verdicts = {host: verdict for host, verdict, _, _ in got}
+    assert len(got) == 4 and verdicts == {"bad.net": "block", "good.org": "allow", "friend.info": "block", "fair.info": "allow"}
+
+
 def test_bpe_equals_the_library_and_decodes(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
