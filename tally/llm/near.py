@@ -220,9 +220,11 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int, width: int)
 
 def _alike_pairs(members: DataFrame, percent: int, nearest: int) -> DataFrame:
     """Distinct (x, y) of documents in different groups that share a bucket and
-    whose sketches do not rule out `percent`. Buckets are dealt out by the
-    order inside them too, so one that holds most documents is many tasks."""
-    return cut_lineage(members.repartitionByRange("key", "rest").sortWithinPartitions("key", "rest")
+    whose sketches do not rule out `percent`. Wide buckets are dealt out by the
+    order inside them too, so one that holds most documents is many tasks;
+    others stay whole, as nothing else compares what a cut would part."""
+    inside = F.when(F.col("n") > REACH, F.col("rest"))
+    return cut_lineage(members.repartitionByRange("key", inside).sortWithinPartitions("key", "rest")
                        .select("key", "node", "group", "n_shingles", "sketch")
                        .mapInArrow(_neighbours(percent / 100, nearest), "x long, y long").distinct())
 
@@ -284,11 +286,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*one).agg(F.min("doc_id").alias("node"))
     nodes = signed.join(classes, one).filter("doc_id = node").select("node", "n_shingles", "marks", "sketch", "keys")
     placed = nodes.select("node", F.posexplode("keys").alias("band", "key"))
-    shared = placed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    shared = placed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     rest = F.concat(F.substring("marks", F.col("band") * BAND_VALUES + 1, F.lit(VALUES)),
                     F.substring("marks", F.lit(1), F.col("band") * BAND_VALUES))
     members = cut_lineage(placed.join(shared, "key").join(nodes.drop("keys"), "node")
-                          .select("key", "node", "n_shingles", "sketch", rest.alias("rest")))
+                          .select("key", "n", "node", "n_shingles", "sketch", rest.alias("rest")))
     pairs = _alike_pairs(members.withColumn("group", F.col("node")), percent, NEAREST)
     links = confirmed_links(docs, pairs, percent, width)
     groups = connected_components(links)

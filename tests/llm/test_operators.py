@@ -133,6 +133,22 @@ def test_a_wide_bucket_is_compared_in_full(spark, monkeypatch):
     assert near._wide_bucket_pairs(members.filter("node < 60"), 85).count() == 0
 
 
+def test_a_small_bucket_is_never_cut(spark):
+    """Made-up sketches: all differ but the first and the last in the bucket."""
+    rnd = random.Random(9)
+    rows = [(1, near.REACH, i, i, i, 400, bytearray(rnd.randbytes(near.BINS))) for i in range(near.REACH)]
+    rows[-1] = (*rows[-1][:6], rows[0][6])
+    members = spark.createDataFrame(
+        rows, "key long, n long, node long, rest long, group long, n_shingles long, sketch binary")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        assert [tuple(r) for r in near._alike_pairs(members, 85, 1).collect()] == [(0, near.REACH - 1)]
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_shared_lines_leave_all_but_the_last(docs, empty):
     key = lambda line: _lower(line.strip(" \t\n\x0b\x0c\r"))
     holders = {}
