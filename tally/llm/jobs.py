@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, exact, language, lines, mixing, near, quality, repeats, shards, urls
+from tally.llm import (bpe, divergence, exact, importance, language, lines, mixing, near, phrases, quality, repeats,
+                       shards, urls)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +96,28 @@ URL_RULES = [
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every web page by url rules, else by its host's standing."""
     return urls.judge_pages(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def _test_items(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw 5% of the documents of 20 words and more, those most like the
+    benchmark texts first in line."""
+    return importance.draw_like_target(_documents(spark, folder), _test_items(spark, folder), percent=5)
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the 200 terms that
+    set each of them apart most."""
+    return divergence.audit_sources(_documents(spark, folder), min_docs=3, top=200)
+
+
+def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark text."""
+    found = phrases.find_test_items(_documents(spark, folder), _test_items(spark, folder), length=10)
+    names = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
