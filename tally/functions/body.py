@@ -39,6 +39,13 @@ def parse_object(body: Column) -> Column:
                   & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
+def positive_bigint(text: Column) -> Column:
+    """`text` as a BIGINT when it is a string of digits naming a number above 0
+    that a BIGINT holds; else null."""
+    n = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+    return F.when(n > 0, n)
+
+
 def member_names(body: Column) -> Column:
     """Top-level member names in ascending binary order, without repeats."""
     return F.array_sort(F.array_distinct(F.json_object_keys(body)))
@@ -99,13 +106,9 @@ class Body:
         n = self.number(name)
         from_number = F.when((n == F.floor(n)) & (n > 0) & (n <= F.lit(9223372036854775807)),
                              n.cast("bigint"))
-        s = self.string(name)
-        from_string = F.when(s.rlike(r"^[0-9]+\z"), F.try_to_number(s, F.lit("9" * 19)))
-        from_string = F.when(from_string > 0, from_string.cast("bigint"))
-        out = from_number
-        if accept_numeric_string:
-            out = F.coalesce(from_number, from_string)
-        return out
+        if not accept_numeric_string:
+            return from_number
+        return F.coalesce(from_number, positive_bigint(self.string(name)))
 
 
 def blank_after_trim(text: Column) -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally import schema as S
 from tally.functions.money import DEFAULT_RULE, BalanceRule
@@ -19,6 +20,13 @@ class Ledger:
     categories: DataFrame
     transactions: DataFrame
     rule: BalanceRule = DEFAULT_RULE
+    # The last id ever given out in each table, where a snapshot recorded it.
+    last_ids: dict[str, int] | None = None
+
+    def last_id(self, table: str) -> Column:
+        """The last id given out in `table`; the largest stored one if none is recorded."""
+        known = (self.last_ids or {}).get(table)
+        return F.lit(known) if known is not None else self.tables()[table].select(F.max("id")).scalar()
 
     def with_rule(self, rule: BalanceRule) -> "Ledger":
         return replace(self, rule=rule)

@@ -38,12 +38,18 @@ TX_COLUMNS = ("id", "account_id", "category_id", "type", "amount", "description"
 
 @dataclass
 class ChangeResult:
-    """Outcome of one batch of changes."""
+    """Outcome of one batch of changes.
+
+    `writes` holds the rows a job publishes beside the new ledger, `touched` the
+    transactions that left or joined the table, and `issued` the ids given out,
+    by table."""
 
     ledger: Ledger
     status: DataFrame
     rejected: DataFrame
     writes: dict[str, DataFrame] = field(default_factory=dict)
+    touched: list[DataFrame] = field(default_factory=list)
+    issued: dict[str, DataFrame] = field(default_factory=dict)
 
 
 # --- Deciding requests ---------------------------------------------------------
@@ -185,7 +191,7 @@ def post_transactions(ledger: Ledger, requests: DataFrame, now: dt.datetime) ->
     ])
     decided = cut_lineage(r.withColumn("status", status).withColumn("reasons", reasons).drop("obj", "body"))
     applied = assign_ids(decided.where(F.col("status") == APPLIED),
-                         ledger.transactions.select(F.max("id")).scalar())
+                         ledger.last_id("ledger_transactions"))
     new_rows = applied.select(*TX_COLUMNS)
     status_df = (decided.select("seq", "status")
                  .join(applied.select(F.col("seq").alias("_s"), F.col("id"), F.col("account_id")),
@@ -194,20 +200,25 @@ def post_transactions(ledger: Ledger, requests: DataFrame, now: dt.datetime) ->
     accounts, moved = _new_balances(ledger, deltas)
     new = ledger.replace(transactions=ledger.transactions.unionByName(new_rows), accounts=accounts)
     return ChangeResult(new, status_df, rejected_of(decided),
-                        {"ledger_transactions_added": new_rows, "accounts_changed": moved})
+                        {"ledger_transactions_added": new_rows, "accounts_changed": moved},
+                        touched=[new_rows], issued={"ledger_transactions": new_rows.select("id")})
 
 
 def _stored_by_id(ledger: Ledger, ids: DataFrame) -> DataFrame:
-    """For requested ids (_k): row count, whether the rows differ, the first
-    row's account (lowest) and the stored rows' effect total."""
+    """For requested ids (_k): row count, whether the rows differ, the lowest
+    row, the stored rows' effect total and the one owner of all their accounts
+    (null if an account is unknown or there are several owners)."""
     t = ledger.transactions
     keys = ids.where(F.col("_k").isNotNull()).distinct()
-    picked = t.join(keys, t.id == keys._k, "left_semi")
+    owners = account_owners(ledger, "_acc")
+    picked = t.join(keys, t.id == keys._k, "left_semi").join(owners, t.account_id == owners._acc_id, "left")
+    owner = F.col("_acc_owner")
     row = F.struct(*[F.col(c) for c in TX_COLUMNS])
     return picked.groupBy(F.col("id").alias("_sid")).agg(
         F.count(F.lit(1)).alias("_copies"),
         (~F.min(row).eqNullSafe(F.max(row))).alias("_differ"),
         F.min(row).alias("_before"),
+        F.when((F.count(owner) == F.count(F.lit(1))) & (F.min(owner) == F.max(owner)), F.min(owner)).alias("_owner"),
         F.sum(ledger.rule.lenient().delta("type", "amount")).alias("_effect"))
 
 
@@ -287,24 +298,24 @@ def amend_transactions(ledger: Ledger, requests: DataFrame) -> ChangeResult:
         F.when(F.col("status") == APPLIED, F.col("m_account_id")).alias("new_account_id"))
     new = ledger.replace(transactions=new_t, accounts=accounts)
     return ChangeResult(new, status_df, rejected_of(decided),
-                        {"ledger_transactions_replaced": after_rows, "accounts_changed": moved_accounts})
+                        {"ledger_transactions_replaced": after_rows, "accounts_changed": moved_accounts},
+                        touched=[before_rows, after_rows])
 
 
 def delete_transactions(ledger: Ledger, requests: DataFrame) -> ChangeResult:
     """DELETE /transactions/{id}: remove every stored row with the id and add
-    `reversed` (minus their summed effect) to the account's stored balance.
+    `reversed` (minus their summed effect) to the account's stored balance. Rows
+    of one id may lie on several accounts; the actor then needs access to each.
     Output: seq, status, id, account_id, reversed."""
     r = route_requests(ledger, requests, "transactions", "delete")
     r = with_earlier(r)
     stored = _stored_by_id(ledger, r.select(F.col("target_id").alias("_k")))
     r = r.join(stored, r.target_id == stored._sid, "left")
-    owner = account_owners(ledger, "_old")
-    r = r.join(owner, F.col("_before")["account_id"] == owner._old_id, "left")
     status, reasons = decide([
         (~F.col("_known"), UNKNOWN_ACTOR, reason("unknown_actor")),
         (F.col("_bad_path"), NOT_FOUND, reason("bad_path_id")),
         (F.col("_sid").isNull(), NOT_FOUND, reason("transaction_not_found")),
-        (~F.col("_admin") & ~F.coalesce(F.col("_old_owner") == F.col("actor_id"), F.lit(False)), FORBIDDEN,
+        (~F.col("_admin") & ~F.coalesce(F.col("_owner") == F.col("actor_id"), F.lit(False)), FORBIDDEN,
          reason("account_not_owned")),
         (F.col("_earlier"), CONFLICT, reason("earlier_change")),
     ])
@@ -321,4 +332,4 @@ def delete_transactions(ledger: Ledger, requests: DataFrame) -> ChangeResult:
     accounts, moved = _new_balances(ledger, deltas)
     new = ledger.replace(transactions=t.join(gone, t.id == gone._gid, "left_anti"), accounts=accounts)
     return ChangeResult(new, status_df, rejected_of(decided),
-                        {"ledger_transactions_removed": removed, "accounts_changed": moved})
+                        {"ledger_transactions_removed": removed, "accounts_changed": moved}, touched=[removed])

@@ -95,6 +95,10 @@ def category_rules(b: Body, partial: Column) -> list[Rule]:
     ]
 
 
+def is_email(text: Column) -> Column:
+    return (F.length(text) <= S.EMAIL_MAX) & text.rlike(EMAIL_PATTERN)
+
+
 def user_rules(b: Body, partial: Column) -> list[Rule]:
     name = b.string("name")
     email = b.string("email")
@@ -102,8 +106,7 @@ def user_rules(b: Body, partial: Column) -> list[Rule]:
         ("name_invalid", _required(b, "name", partial,
                                    name.isNull() | _length_outside(name, 1, S.USER_NAME_MAX))),
         ("email_invalid", _required(b, "email", partial,
-                                    email.isNull() | (F.length(email) > S.EMAIL_MAX)
-                                    | ~email.rlike(EMAIL_PATTERN))),
+                                    ~F.coalesce(is_email(email), F.lit(False)))),
         ("role_invalid", b.present("role") & ~F.coalesce(b.string("role").isin(*S.ROLES), F.lit(False))),
     ]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tally.ledger import Ledger
 from tally.operators import balances as B
 from tally.operators import reports as R
+from tally.operators.payments import recurring_payments
 from tally.plans.common import open_ledger
 from tally.plans.publish import publish
 from tally.session import run_dir
@@ -95,6 +96,10 @@ def users_without_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     return R.users_without_accounts(open_ledger(spark, root))
 
 
+def recurring_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    return recurring_payments(open_ledger(spark, root))
+
+
 def report_suite_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run all eleven reports on one snapshot and write each to its own folder.
 

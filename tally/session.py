@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where `job` keeps its outputs for the tables in `source`, in every session
+    alike. Spark's own checkpoint folder has a new name in each session, so this
+    lies beside it, in the configured folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    source = source.rstrip("/")
+    return f"{base.rstrip('/')}/tally/{job}/{source.rsplit('/', 1)[-1]}-{crc32(source.encode()):08x}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of `job` under the shared folder."""
     return f"{shared_dir(spark)}/tally/{job}/{uuid.uuid4().hex}"

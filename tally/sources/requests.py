@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.body import Body, member_names, parse_object
+from tally.functions.body import Body, member_names, parse_object, positive_bigint
 
 ENTITIES = ("transactions", "accounts", "categories", "users", "auth")
 
@@ -19,12 +19,6 @@ PARSED_COLUMNS = ("seq", "received_at", "actor_id", "entity", "action", "target_
                   "target_id", "body_ok", "sent")
 
 
-def positive_bigint(text) -> F.Column:
-    """`text` as a BIGINT when it is a string of digits naming a number above 0."""
-    n = F.when(text.rlike(r"^[0-9]+\z"), F.try_to_number(text, F.lit("9" * 19)))
-    return F.when(n > 0, n.cast("bigint"))
-
-
 def routed(requests: DataFrame) -> DataFrame:
     """Requests with route columns, the parsed body and its member names.
 
