@@ -13,10 +13,11 @@ from tally.ledger import Ledger, read_requests
 from tally.operators import changes as C
 from tally.operators import entities as E
 from tally.operators import people
+from tally.operators.ids import last_issued
 from tally.operators.load import with_counts
 from tally.plans.common import open_ledger
 from tally.plans.publish import publish
-from tally.plans.snapshots import Snapshot, last_issued, raw_snapshot, read_snapshot, write_snapshot
+from tally.plans.snapshots import Snapshot, raw_snapshot, read_snapshot, write_snapshot
 from tally.session import configure, lineage_scope, run_dir
 
 Operator = Callable[[Ledger, DataFrame], C.ChangeResult]
@@ -108,7 +109,7 @@ def replay_entity_requests_job(spark: SparkSession, root: str, out: str | None =
     """Replay every user, account and category request of the log in seq
     order (each seeing the requests before it, cascades included) and publish
     the final tables, statuses and rejects together."""
-    from tally.operators.entity_replay import replay_entity_requests
+    from tally.operators.ledger_replay import replay_entity_requests
     return _run(spark, root, replay_entity_requests, "replay_entity_requests", batch_time(), out=out)
 
 

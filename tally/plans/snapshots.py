@@ -82,20 +82,6 @@ def _months(rows: DataFrame) -> set[str]:
     return {r[0] for r in rows.select(month).distinct().collect()}
 
 
-def last_issued(opening: Ledger, issued: dict[str, DataFrame]) -> dict[str, int]:
-    """The last id given out in each table: the opening one or a later one among
-    `issued` (ids by table)."""
-    parts = [df.select(F.lit(name).alias("table_name"), "id")
-             for name, df in [*issued.items(), *[(n, t) for n, t in opening.tables().items()
-                                                 if n not in (opening.last_ids or {})]]]
-    found = dict(opening.last_ids or {})
-    if parts:
-        top = functools.reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(F.max("id").alias("id"))
-        for row in top.collect():
-            found[row["table_name"]] = max(row["id"] or 0, found.get(row["table_name"]) or 0)
-    return {name: found.get(name) or 0 for name in S.LEDGER_TABLES}
-
-
 def write_snapshot(spark: SparkSession, folder: str, before: Snapshot, after: Ledger, touched: list[DataFrame],
                    last_ids: dict[str, int], reports: dict[str, DataFrame], note: str,
                    check: Callable[[Snapshot], None] | None = None) -> str:

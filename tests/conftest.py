@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
          .appName("tally-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
+         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "4g")
          .getOrCreate())
