@@ -6,7 +6,7 @@ and on the current state of the one transaction it targets. So the log splits
 by transaction id: creates are decided in one pass (they depend on static
 facts only) and numbered in seq order; then the events (each id's stored row,
 its create and its later patches and deletes) are hash-partitioned by id and
-sorted by (id, seq), and one pass over each partition (`mapInPandas`) folds
+sorted by (id, seq), and one pass over each partition (`mapInArrow`) folds
 every id in order, holding only the current id's state. Deltas telescope: only the
 first image (the stored rows) and the last image of each id move balances.
 """
@@ -14,11 +14,14 @@ first image (the stored rows) and the last image of each id move balances.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tally.functions.body import Body
 from tally.functions.dates import parse_calendar_date
@@ -65,10 +68,6 @@ def _rule_break(row: dict) -> str | None:
     return None
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
 ROW_KEYS = ("account_id", "category_id", "type", "amount", "description", "transaction_date", "created_at",
             "owner", "category_found", "category_type")
 
@@ -137,45 +136,35 @@ class _IdFold:
         return out
 
 
-_FOLD_COLUMNS = [c.split(" ")[0] for c in FOLD_SCHEMA.split(", ")]
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=_FOLD_COLUMNS).astype(object)
-    return frame.where(pd.notna(frame), None)
-
-
-def fold_partition(batches):
-    """mapInPandas body: events arrive sorted by (id, seq) within the
-    partition, so each id is folded in one pass, in O(its events), and only
-    the current id's state is held; an id may span Arrow batches."""
+def fold_partition(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Fold events that arrive sorted by (id, seq) within the partition: each id
+    in one pass, in O(its events), holding only the current id's state. An id may
+    span Arrow batches. Values stay Python integers and decimals, so none is rounded."""
     current = None
-    for pdf in batches:
+    for batch in batches:
         out = []
-        for ev in pdf.to_dict("records"):
-            ev = {k: _none(v) for k, v in ev.items()}
+        for ev in batch.to_pylist():
             if current is None or current.id != ev["id"]:
                 if current is not None:
                     done = current.final()
                     if done:
                         out.append(done)
-                current = _IdFold(int(ev["id"]))
+                current = _IdFold(ev["id"])
             emitted = current.step(ev)
             if emitted:
                 out.append(emitted)
-        yield _frame(out)
+        yield pa.RecordBatch.from_pylist(out, schema)
     if current is not None:
         done = current.final()
         if done:
-            yield _frame([done])
+            yield pa.RecordBatch.from_pylist([done], schema)
 
 
-def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime,
-                      last_id: int | None = None) -> ChangeResult:
+def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime) -> ChangeResult:
     """Apply every transaction create, patch and delete of the log in seq
     order. Returns per-request statuses (seq, status, id, account_id,
-    reasons), the new ledger and what to publish. New ids follow `last_id`, the
-    last one ever given out, or else the largest stored id."""
+    reasons), the new ledger and what to publish. New ids follow the last one ever
+    given out."""
     b = Body(F.col("obj"), F.col("sent"))
     # Creates: static decisions, exactly as a single batch of posts.
     cr = route_requests(ledger, requests, "transactions", "create")
@@ -194,7 +183,7 @@ def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime,
     ])
     creates = cut_lineage(cr.withColumn("status", status).withColumn("reasons", reasons).drop("obj", "body"))
     created = assign_ids(creates.where(F.col("status") == APPLIED),
-                         ledger.transactions.select(F.max("id")).scalar() if last_id is None else last_id)
+                         ledger.last_id("ledger_transactions"))
 
     # Patches and deletes: static checks first; survivors go into the fold.
     pa = route_requests(ledger, requests, "transactions", "patch").withColumn("kind", F.lit("patch"))
@@ -254,8 +243,9 @@ def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime,
         F.col("_cat_type").alias("category_type"), F.lit(1).cast("long").alias("copies"),
         false.alias("differ"))
     events = stored_events.unionByName(create_events).unionByName(change_events)
+    schema = to_arrow_schema(T.StructType.fromDDL(FOLD_SCHEMA))
     folded = cut_lineage(events.repartition("id").sortWithinPartitions("id", "seq")
-                         .mapInPandas(fold_partition, FOLD_SCHEMA))
+                         .mapInArrow(lambda batches: fold_partition(batches, schema), FOLD_SCHEMA))
 
     fold_status = folded.where(F.col("row_kind") == "status")
     finals = folded.where(F.col("row_kind") == "final")
@@ -288,4 +278,5 @@ def apply_request_log(ledger: Ledger, requests: DataFrame, now: dt.datetime,
                         {"ledger_transactions_replaced": after_rows,
                          "ledger_transactions_changed_ids": changed_ids.withColumnRenamed("_cid", "id"),
                          "accounts_changed": moved,
-                         "account_deltas": deltas})
+                         "account_deltas": deltas},
+                        touched=[before_rows, after_rows], issued={"ledger_transactions": created.select("id")})

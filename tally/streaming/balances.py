@@ -6,7 +6,7 @@ once; rows sharing an id but differing are distinct events. The per-account
 sum and count are a stateful streaming aggregate in update mode. There is no
 watermark: back-dated rows (old transaction_date) must still count, and the
 state is one row per account. A balance that returns to zero stays in the
-output.
+output. What has been counted is remembered on disk, not in memory.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tally import schema as S
 from tally.functions.money import SUM_TYPE, BalanceRule
-from tally.streaming.sinks import batch_writer, latest_per_key, stream_source
+from tally.streaming.sinks import batch_writer, latest_per_key, state_on_disk, stream_source
 
 TX_COLUMNS = S.TRANSACTIONS.fieldNames()
 
@@ -48,7 +48,8 @@ def start_stream_balances(spark: SparkSession, root: str, out: str, checkpoint:
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(out)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_balances(spark: SparkSession, out: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_ingest_never_reuses_a_deleted_id(spark, tmp_path):
     import json
     from decimal import Decimal
 
-    from tally.streaming.ingest import read_statuses, start_stream_ingest
+    from tally.streaming.ingest import base_snapshot, current_ledger, read_statuses, start_stream_ingest
     from tests.conftest import frame, small_ledger
 
     # Made-up ledger and requests: create a row, delete it, create another.
@@ -93,16 +93,22 @@ def test_ingest_never_reuses_a_deleted_id(spark, tmp_path):
                        "transaction_date": "2026-01-02"})
     log = [(i, dt.datetime(2026, 10, 1, 12, 0, i), 1, *request) for i, request in enumerate(
         [("POST", "/transactions", body), ("DELETE", "/transactions/2", None), ("POST", "/transactions", body)], 1)]
-    for case, batches in (("one", [log]), ("two", [log[:2], log[2:]])):
+    for case, batches in (("one", [log]), ("two", [log[:2], log[2:]]), ("folded", [log[:1], log[1:2], log[2:]])):
         live, out = tmp_path / case / "live", str(tmp_path / case / "out")
         for i, rows in enumerate(batches):
             stage = str(tmp_path / case / f"stage{i}")
             frame(spark, S.REQUESTS, rows).coalesce(1).write.parquet(stage)
             _feed(glob.glob(f"{stage}/*.parquet"), str(live / "api_requests.parquet"))
-        start_stream_ingest(spark, str(root), str(live), out, str(tmp_path / case / "ck"),
-                            files_per_batch=1).awaitTermination()
+        start_stream_ingest(spark, str(root), str(live), out, str(tmp_path / case / "ck"), files_per_batch=1,
+                            fold_every=1 if case == "folded" else 50).awaitTermination()
         assert {r.seq: (r.status, r.id) for r in read_statuses(spark, out).collect()} == {
             1: ("applied", 2), 2: ("applied", 2), 3: ("applied", 3)}, case
+        # Folded or not, the ledger is the same.
+        base, after = base_snapshot(spark, str(root), out)
+        assert (after >= 0) == (case == "folded")
+        ledger = current_ledger(spark, base.ledger, out, after)
+        assert {r.id for r in ledger.transactions.collect()} == {1, 3}
+        assert ledger.accounts.first().balance == Decimal("1.00")
 
 
 def test_stream_ingest_equals_one_replay(spark, sf0001, tmp_path):
