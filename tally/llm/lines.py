@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.columns import SPACES, hash128, lower_ascii
+from tally.session import cut_lineage
 
 
 def line_key(line: Column) -> Column:
@@ -40,6 +41,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, t
     shared = (long.groupBy("a", "b", "doc_id").agg(F.lit(1).alias("one"))
               .groupBy("a", "b").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
               .filter(F.col("n_docs") >= min_docs).select("a", "b", "keeper"))
+    # Written first: a join with a plain table can split a line that a third of all documents hold.
+    shared = cut_lineage(shared)
     lost = (long.join(shared, ["a", "b"]).filter(F.col("doc_id") != F.col("keeper"))
             .groupBy("doc_id").agg(F.collect_set("pos").alias("lost")))
     split = docs.select("doc_id", lines.alias("lines"))

@@ -46,12 +46,8 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(host, to, share): the share of a host's pages that link to a host.
-
-    Links are `href` attributes; a relative one stays on its host. A host and
-    the domain above it (blog.example.org, example.org) count as linked both
-    ways, on every page, because one owner runs them.
-    """
+    """(host, to, share): the share of a host's pages that link to a host. Links
+    are `href` attributes; a relative one stays on its host."""
     target = r"(?i)href\s*=\s*[\"']?([^\"'\s>]+)"
     absolute = r"(?i)^(?:https?:)?//([^/?#]+)"
     named = F.transform(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(target), F.lit(1)),
@@ -59,48 +55,41 @@ def host_links(pages: DataFrame) -> DataFrame:
     linked = (pages.select("host", F.explode(F.array_distinct(named)).alias("to"))
               .select("host", F.when(F.col("to") == "", F.col("host")).otherwise(lower_ascii(F.col("to"))).alias("to")))
     sizes = pages.groupBy("host").agg(F.count("*").alias("size"))
-    shares = (linked.groupBy("host", "to").agg(F.count("*").alias("pages")).join(sizes, "host")
-              .select("host", "to", (F.col("pages") / F.col("size")).alias("share")))
-    above = sizes.select("host", F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("to"),
-                         F.lit(1.0).alias("share")).filter("to <> ''")
-    below = above.select(F.col("to").alias("host"), F.col("host").alias("to"), "share")
-    return (shares.unionByName(above).unionByName(below)
-            .filter("host <> ''").groupBy("host", "to").agg(F.sum("share").alias("share")))
+    return (linked.filter("host <> ''").groupBy("host", "to").agg(F.count("*").alias("pages")).join(sizes, "host")
+            .select("host", "to", (F.col("pages") / F.col("size")).alias("share")))
 
 
 def host_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
-    """Trust and distrust of every host that any reaches: (host, trust, distrust).
-
-    `seeds` holds (host, trust, distrust), from 0 to 1, what each host starts
-    with. Trust follows links to the hosts they name; distrust runs backwards,
-    from a bad host to those that link to it. Both are personalised PageRank: a
-    surfer who goes on with probability `damping` ends on a bad page as often as
-    the host where they set out is distrusted, and on a trusted page, going
-    against the links, as often as it is trusted. So both stay from 0 to 1,
-    however many pages a host has. One that no link passes anything keeps what
-    it started with. One narrow join and one sum per round; the sum is taken
-    before the shuffle, so a host that all others link to is no burden.
+    """Trust and distrust, from 0 to 1, of every host that any reaches.
+
+    `seeds` holds (host, trust, distrust), from 0 to 1, for the hosts that
+    something is known of. Surfers start there, go on with probability `damping`
+    and choose among a host's links by their share: personalised PageRank. Trust
+    follows links to the hosts they name; distrust runs backwards, from a bad host
+    to those that link to it. A host's score is the part of the surfers on it who
+    set out trusted (or distrusted), so it does not grow with the host.
+
+    One narrow join and one sum per round; the sum is taken before the shuffle,
+    so a host that all others link to is no burden.
     """
-    both = (links.select(F.lit("trust").alias("kind"), "host", "to", "share")
+    ways = (links.select(F.lit("trust").alias("kind"), "host", "to", "share")
             .unionByName(links.select(F.lit("distrust").alias("kind"), F.col("to").alias("host"),
                                       F.col("host").alias("to"), "share")))
-    whole = cut_lineage(both.groupBy("kind", "to").agg(F.sum("share").alias("whole")))
-    steps = cut_lineage(both.join(whole, ["kind", "to"])
-                        .select("kind", "host", "to", (F.col("share") / F.col("whole")).alias("part")))
-    start = (seeds.select("host", F.lit("trust").alias("kind"), F.col("trust").cast("double").alias("mass"))
-             .unionByName(seeds.select("host", F.lit("distrust").alias("kind"),
-                                       F.col("distrust").cast("double").alias("mass"))).filter("mass > 0"))
-    linked = whole.select("kind", F.col("to").alias("host"), F.lit(1 - damping).alias("kept"))
-    start = cut_lineage(start.join(linked, ["kind", "host"], "left")
-                        .select("kind", "host", "mass", (F.col("mass") * F.coalesce("kept", F.lit(1.0))).alias("own")))
-    own = start.select("kind", "host", F.col("own").alias("mass"))
-    mass = start.select("kind", "host", "mass")
+    out = ways.groupBy("kind", "host").agg(F.sum("share").alias("out"))
+    steps = cut_lineage(ways.join(out, ["kind", "host"])
+                        .select("kind", "host", "to", (damping * F.col("share") / F.col("out")).alias("part")))
+    begin = lambda kind: seeds.select("host", F.lit(kind).alias("kind"), ((1 - damping) * F.col(kind)).alias("mine"),
+                                      F.lit(1 - damping).alias("all"))
+    start = cut_lineage(begin("trust").unionByName(begin("distrust")))
+    mass = start
     for _ in range(rounds):
         moved = (mass.join(steps, ["kind", "host"])
-                 .select("kind", F.col("to").alias("host"), (F.col("mass") * F.col("part") * damping).alias("mass")))
-        mass = moved.unionByName(own).groupBy("kind", "host").agg(F.sum("mass").alias("mass"))
-    pick = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
-    return mass.groupBy("host").agg(pick("trust"), pick("distrust"))
+                 .select("kind", F.col("to").alias("host"), (F.col("mine") * F.col("part")).alias("mine"),
+                         (F.col("all") * F.col("part")).alias("all")))
+        mass = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("mine").alias("mine"), F.sum("all").alias("all"))
+    pick = lambda kind: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("mine") / F.col("all"))), F.lit(0.0)).alias(kind)
+    # Written first, so that a host with a large part of all pages can be split in the join with them.
+    return cut_lineage(mass.groupBy("host").agg(pick("trust"), pick("distrust")))
 
 
 def judge_pages(pages: DataFrame, rules: list[UrlRule], max_distrust: float = 0.5) -> DataFrame:
@@ -108,9 +97,9 @@ def judge_pages(pages: DataFrame, rules: list[UrlRule], max_distrust: float = 0.
 
     The longest rule that fits a url decides it. Every other page follows its
     host: blocked when distrust is more than `max_distrust` of the whole, which
-    is trust, distrust and what is left to 1, as neither. A host starts with the
-    share of its pages that a rule allows as trust, and of those that a rule
-    blocks as distrust; pages without a rule, which are to be judged, give none.
+    is trust, distrust and what is left to 1, as neither. Surfers set out from hosts
+    with pages that a rule decides: trusted by the share of the host's pages that
+    rules allow, distrusted by the share they block.
 
     Null urls and urls without `://` have an empty host and path, fit no rule,
     and are allowed: nothing speaks against them. Null html has no links.
@@ -122,7 +111,7 @@ def judge_pages(pages: DataFrame, rules: list[UrlRule], max_distrust: float = 0.
     allowed = F.coalesce(F.col("fit.verdict") == "allow", F.lit(False))
     seeds = read.filter("host <> ''").groupBy("host").agg(
         (F.count_if(allowed) / F.count("*")).alias("trust"), (F.count_if(blocked) / F.count("*")).alias("distrust"))
-    scores = host_trust(seeds, host_links(read))
+    scores = host_trust(seeds.filter("trust + distrust > 0"), host_links(read))
     whole = F.greatest(F.lit(1.0), F.col("trust") + F.col("distrust"))
     # Sums of fractions differ in their last digits with the order of rows.
     bad = F.round(F.col("distrust") - max_distrust * whole, 9) > 0

@@ -263,6 +263,36 @@ def test_a_host_is_judged_alike_whatever_its_size(spark, size):
     assert len(got) == 4 and verdicts == {"bad.net": "block", "good.org": "allow", "friend.info": "block", "fair.info": "allow"}
 
 
+def test_host_scores_equal_a_dense_pagerank(spark):
+    rnd = np.random.default_rng(3)
+    n = 9
+    share = rnd.random((n, n)) * (rnd.random((n, n)) < 0.3)
+    known = {0: (1.0, 0.0), 3: (0.0, 0.6), 5: (0.2, 0.5)}
+    links = spark.createDataFrame([(f"h{i}", f"h{j}", float(share[i, j])) for i, j in zip(*share.nonzero())],
+                                  "host string, to string, share double")
+    seeds = spark.createDataFrame([(f"h{i}", *v) for i, v in known.items()], "host string, trust double, distrust double")
+    want = np.zeros((n, 2))
+    for side, graph in enumerate((share, share.T)):
+        steps = graph / np.maximum(graph.sum(axis=1, keepdims=True), 1e-300)
+        start = np.array([[known.get(i, (0, 0))[side], i in known] for i in range(n)], dtype=float) * 0.15
+        mass = start
+        for _ in range(10):
+            mass = start + 0.85 * steps.T @ mass
+        want[:, side] = mass[:, 0] / np.where(mass[:, 1] > 0, mass[:, 1], 1)
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in urls.host_trust(seeds, links).collect()}
+    for i in range(n):
+        assert got.get(f"h{i}", (0, 0)) == pytest.approx(tuple(want[i]))
+
+
+def test_a_domain_and_its_subdomain_with_equal_pages_get_equal_verdicts(spark):
+    """Made-up hosts: seven of ten pages are blocked by a rule."""
+    rows = [(f"http://{host}/{'es' if i < 7 else 'de'}/{i}", '<a href="/x">') for host in ("bad.net", "www.worse.net") for i in range(10)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    judged = urls.judge_pages(pages, [urls.UrlRule("block", "net", "/es/")])
+    assert {tuple(r) for r in judged.filter("rule is null").select("host", "verdict").collect()} == {
+        ("bad.net", "block"), ("www.worse.net", "block")}
+
+
 def test_bpe_equals_the_library_and_decodes(docs, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
