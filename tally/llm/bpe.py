@@ -1,10 +1,10 @@
 """Byte-level BPE as a streaming transducer: text to token ids and back.
 
-Text goes through in blocks. Inside a block, words met before are looked up;
-new ones are split and merged. A piece longer than the buffer, such as a
-megabyte without a space, is tokenised from left to right with bounded
-lookahead: tokens leave as soon as nothing that may still follow can change
-them, so memory does not grow with the piece.
+Text goes through in blocks, which are decoded again as they come. Every piece
+is tokenised from left to right with bounded lookahead: tokens leave as soon as
+nothing that may still follow can change them, so the transducer's memory does
+not grow with the piece, even for a megabyte without a space. What it gave for
+words met lately is looked up.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import codecs
 import json
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ _SPACE_FIRST = regex.compile(r"\p{White_Space}|$")
 BLOCK_CHARS = 1 << 18
 BUFFER_BYTES = 256
 MAX_WORDS = 250_000
+MAX_PAIRS = 500_000
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -44,7 +45,7 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 class Merges:
-    """The merge list of a tokenizer file, and the merging of short pieces."""
+    """The merge list of a tokenizer file, and what merging by it gives."""
 
     def __init__(self, definition: dict):
         model = definition["model"]
@@ -81,53 +82,82 @@ class Merges:
 
 
 class PieceStream:
-    """Tokenise one long piece fed in parts.
+    """Tokenise pieces from left to right, each fed in parts.
 
-    For every place in the buffer it keeps the last token of the text up to
-    there. A final token boundary lies within the lookahead before the end of
-    what is known, whatever follows; where the ways back from all those places
-    meet, the tokens before are settled and leave the buffer.
+    Merging decides which tokens can stand side by side: those that it leaves as
+    they are when their texts are joined. Every text has exactly one row of tokens
+    that can all stand so, the one that merging it as a whole gives.
+
+    While more may follow, the buffer keeps for every place the last token of the
+    text up to there. A final token boundary lies within the lookahead before the
+    end of what is known, whatever follows; where the ways back from all those
+    places meet, the tokens before are settled and leave the buffer.
     """
 
     def __init__(self, merges: Merges):
-        self.merges = merges
+        self.lookahead = merges.lookahead
+        # Tokens that merging can reach, by their text.
+        self.ids = {token: i for token, i in merges.ids.items() if merges.merge(token) == [i]}
+        self.fits = lru_cache(MAX_PAIRS)(
+            lambda left, right: merges.merge(left + right) == [self.ids[left], self.ids[right]])
+        self._empty()
+
+    def _empty(self) -> None:
         self.text = b""
-        self.last: list[tuple[int, int]] = [(0, -1)]  # (length, id) of the token ending at each place
-        self.fits = cache(lambda left, right: merges.merge(left + right) == [merges.ids[left], merges.ids[right]])
-        self.whole = cache(lambda token: merges.merge(token) == [merges.ids[token]])
+        self.last = [0]  # length of the token ending at each place
+
+    def encode(self, piece: bytes) -> Iterator[list[int]]:
+        """The ids of a whole piece, as they are settled."""
+        at = 0
+        while len(piece) - at > BUFFER_BYTES:
+            yield self.feed(piece[at:at + BUFFER_BYTES])
+            at += BUFFER_BYTES
+        yield self.finish(piece[at:])
 
     def feed(self, more: bytes) -> list[int]:
         """Take more of the piece; return the ids that are now settled."""
         self.text += more
-        ids, text = self.merges.ids, self.text
-        for end in range(len(self.last), len(text) + 1):
-            for start in range(max(0, end - self.merges.lookahead), end):
+        text, last = self.text, self.last
+        for end in range(len(last), len(text) + 1):
+            for start in range(max(0, end - self.lookahead), end):
                 token = text[start:end]
-                if token in ids and self.whole(token):
-                    before = self.last[start][0]
-                    if not start or before and self.fits(text[start - before:start], token):
-                        self.last.append((end - start, ids[token]))
-                        break
-        open_ends = set(range(max(0, len(text) - self.merges.lookahead), len(text) + 1))
+                if token in self.ids and (not start or self.fits(text[start - last[start]:start], token)):
+                    last.append(end - start)
+                    break
+        open_ends = set(range(max(0, len(text) - self.lookahead), len(text) + 1))
         while len(open_ends) > 1:
             end = max(open_ends)
             open_ends.remove(end)
-            open_ends.add(end - self.last[end][0])
-        return self._leave(open_ends.pop())
-
-    def finish(self) -> list[int]:
-        return self._leave(len(self.text))
-
-    def _leave(self, end: int) -> list[int]:
-        out, at = [], end
+            open_ends.add(end - last[end])
+        settled = at = open_ends.pop()
+        out = []
         while at:
-            length, token = self.last[at]
-            out.append(token)
-            at -= length
-        self.text = self.text[end:]
-        self.last = [(0, -1), *self.last[end + 1:]]
+            out.append(self.ids[text[at - last[at]:at]])
+            at -= last[at]
+        self.text, self.last = text[settled:], [0, *last[settled + 1:]]
         return out[::-1]
 
+    def finish(self, more: bytes = b"") -> list[int]:
+        """Take the end of the piece; return its remaining ids. Goes on with the
+        longest token that can stand beside the one before, and steps back where
+        none can."""
+        text, ids, fits = self.text + more, self.ids, self.fits
+        self._empty()
+        out: list[bytes] = []
+        at, longest, dead = 0, self.lookahead, set()
+        while at < len(text):
+            for end in range(min(len(text), at + longest), at, -1):
+                token = text[at:end]
+                if token in ids and end not in dead and (not out or fits(out[-1], token)):
+                    out.append(token)
+                    at, longest = end, self.lookahead
+                    break
+            else:
+                dead.add(at)
+                longest = len(out[-1]) - 1
+                at -= len(out.pop())
+        return [ids[token] for token in out]
+
 
 class _Words(dict):
     """What was encoded lately: text -> packed ids, forgotten when full."""
@@ -150,6 +180,7 @@ class _Uneven(Exception):
 class Tokenizer:
     def __init__(self, definition: dict):
         self.merges = Merges(definition)
+        self.stream = PieceStream(self.merges)
         self.pieces = _Words(self._piece)
         self.words = _Words(self._word)
         tokens = {i: t for t, i in self.merges.ids.items()}
@@ -162,12 +193,7 @@ class Tokenizer:
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def _piece(self, piece: str) -> bytes:
-        text = piece.encode()
-        if len(text) <= BUFFER_BYTES:
-            return np.array(self.merges.merge(text), dtype=np.int32).tobytes()
-        stream = PieceStream(self.merges)
-        out = [stream.feed(text[i:i + BUFFER_BYTES]) for i in range(0, len(text), BUFFER_BYTES)]
-        return b"".join(np.array(ids, dtype=np.int32).tobytes() for ids in [*out, stream.finish()])
+        return b"".join(np.array(ids, dtype=np.int32).tobytes() for ids in self.stream.encode(piece.encode()))
 
     def _long_or_known(self, piece: str) -> bytes:
         return self.pieces[piece] if len(piece) <= BUFFER_BYTES else self._piece(piece)
@@ -238,10 +264,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFr
         for column in texts:
             ids, decoded, ends = [], [], [0]
             for value in column:
-                blocks = list(tokenizer.encode(value.as_py() or ""))
-                ids += blocks
-                ends.append(ends[-1] + sum(map(len, blocks)))
-                decoded.append("".join(tokenizer.decode(iter(blocks))))
+                size = ends[-1]
+
+                def blocks() -> Iterator[np.ndarray]:
+                    nonlocal size
+                    for block in tokenizer.encode(value.as_py() or ""):
+                        ids.append(block)
+                        size += len(block)
+                        yield block
+
+                decoded.append("".join(tokenizer.decode(blocks())))
+                ends.append(size)
             flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32())
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), pa.array(decoded, pa.string())],

@@ -5,6 +5,8 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +79,38 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mixing.mixed_documents(docs, weigh).columns == docs.columns
 
 
+@pytest.mark.parametrize("share,cap", [(1.5, 2.0), (0.4, 1.0), (3.0, 2.0)])
+def test_targets_equal_water_filling_by_hand(docs, share, cap):
+    sizes = {}
+    for r in _rows():
+        sizes[r[3]] = sizes.get(r[3], 0) + len(WORD.findall(r[1] or ""))
+    weight = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), (5, 2, 1) * 2))
+    target, free = {}, set(sizes)
+    while free:
+        left = share * sum(sizes.values()) - sum(target.values())
+        want = {s: left * weight[s] / sum(weight[o] for o in free) for s in free}
+        above = {s for s in free if want[s] > cap * sizes[s]}
+        target |= {s: cap * sizes[s] for s in above} if above else want
+        free = free - above if above else set()
+    rows = mixing.mix_sources(docs, lambda s: mixing.cyclic_weights(s, (5, 2, 1)), share, cap).collect()
+    assert {r["source"]: r["source_size"] for r in rows} == sizes
+    assert all(r["target"] == pytest.approx(target[r["source"]]) for r in rows)
+
+
+def test_the_mix_holds_each_document_as_often_as_it_is_taken(docs):
+    weigh = lambda s: mixing.cyclic_weights(s, (5, 2, 1))
+    times = Counter(r["doc_id"] for r in mixing.mixed_documents(docs, weigh).collect())
+    taken = {r["doc_id"] for r in mixing.mix_sources(docs, weigh).filter("copies > 0").collect()}
+    sizes = {r[0]: len(WORD.findall(r[1] or "")) for r in _rows()}
+    assert set(times) == taken and max(times.values()) <= 2
+    assert abs(sum(sizes[i] * n for i, n in times.items()) - 1.5 * sum(sizes.values())) <= 4 * 45
+
+
 def test_shards_only_move_into_the_new_one(docs, empty):
     now = shards.shard_rows(docs, 5).collect()
+    texts = {r[0]: (r[1] or "").encode() for r in _rows()}
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in now} == {
+        i: (len(t) + 8, crc32(t)) for i, t in texts.items()}
     assert all(r["grown_shard"] in (r["shard"], 5) for r in now) and len(now) == docs.count()
     more = {r["doc_id"]: r["shard"] for r in shards.shard_rows(docs, 6).collect()}
     assert all(more[r["doc_id"]] == r["grown_shard"] for r in now)
@@ -231,6 +263,21 @@ def test_quality_counts_and_votes(spark, sf001, docs, empty):
     assert right >= 0.95 * total
 
 
+def test_quality_counts_equal_plain_counts(spark):
+    """Texts made up to hold symbols, repeated lines and repeated phrases."""
+    texts = [None, "", " \n ", "a b c a b c", "a b a b a", "x\nx\n\n\nx \nx", "#a $% <b> & | * é\t#\n#\n#", "one two\nthree one two three",
+             "line\n" * 4, "ü ü ü ü", "a b\n a b\na b", "end\r\nend\r\nend"]
+    rows = quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(False)).collect()
+    for r in rows:
+        text = texts[r["doc_id"]] or ""
+        words, lines_ = WORD.findall(text), text.split("\n")
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        again = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        dup = sum(1 for i, line in enumerate(lines_) if WORD.search(line) and line in lines_[:i])
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(again)), text
+
+
 def test_url_rules_and_link_trust(spark):
     link = '<a href="http://{}/x">'.format
     pages = spark.createDataFrame([
