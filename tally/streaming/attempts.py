@@ -1,14 +1,17 @@
 """The login-limit audit over the login log read as a stream.
 
-State per client address holds the recent attempts (id and time) and the
-count last reported for each. Each micro-batch adds the new attempts,
-recounts every held attempt over its trailing span (sorted times and a binary
-search, in pandas), and reports the attempts whose count is above the limit
-and changed. A late attempt raises the counts of later attempts, which are
-then reported again with their new count; the latest report per attempt is
-the result. With an event-time watermark `lateness` behind the newest
-attempt, attempts older than watermark - span can no longer change any count
-and are dropped from the state.
+An address is split by time into stretches, each a group of its own, so a busy
+address spreads over many tasks and none holds its whole history. An attempt
+within one span of a stretch's end is also copied into the next stretch, where
+it is counted but never reported; so every trailing span is complete in its group.
+
+State per group holds its attempts (id and time) and the count last reported for
+each. Each micro-batch adds the new attempts, recounts every held attempt over
+its trailing span (sorted times and a binary search), and reports those whose
+count is above the limit and changed. A late attempt raises the counts of later
+ones, which are then reported again; the latest report per attempt is the result.
+Once the event-time watermark, `lateness` behind the newest attempt, has passed a
+stretch's end, nothing can change its counts any more and its state goes.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ from tally.streaming.sinks import batch_writer, latest_per_key, stream_source
 OUTPUT_SCHEMA = "attempt_id long, client_ip string, attempted_at timestamp, attempts_in_window long"
 STATE_SCHEMA = "ids array<long>, times array<long>, reported array<long>"
 LATENESS = "15 minutes"
+STRETCH_SECONDS = 3600
+
+# What a copied attempt counts as reported with: no count is above it.
+_NEVER = np.iinfo(np.int64).max
 
 
 def _recount(times: np.ndarray, span_us: int) -> np.ndarray:
@@ -41,65 +48,50 @@ def _recount(times: np.ndarray, span_us: int) -> np.ndarray:
     return counts
 
 
-def make_step(limit: int, seconds: int):
-    span_us = seconds * 1_000_000
-
+def make_step(limit: int, seconds: int, stretch: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (ip,) = key
+        ip, part = key
         if state.hasTimedOut:
-            # The watermark passed every held attempt by a full span: no new
-            # attempt can change or need these counts any more.
             state.remove()
             return
-        if state.exists:
-            ids0, times0, rep0 = state.get
-            ids, times, rep = list(ids0), list(times0), list(rep0)
-        else:
-            ids, times, rep = [], [], []
-        for pdf in batches:
-            us = (pdf["attempted_at"].astype("int64") // 1000).tolist() \
-                if str(pdf["attempted_at"].dtype).startswith("datetime64[ns") else \
-                [int(t.value // 1000) for t in pd.to_datetime(pdf["attempted_at"])]
-            ids.extend(pdf["attempt_id"].astype("int64").tolist())
-            times.extend(us)
-            rep.extend([0] * len(pdf))
-        t = np.asarray(times, dtype="int64")
-        r = np.asarray(rep, dtype="int64")
-        n = _recount(t, span_us)
-        # Counts only rise: attempts dropped from the state were counted before.
-        emit = (n > limit) & (n > r)
-        r = np.where(emit, n, r)
-        watermark_ms = state.getCurrentWatermarkMs()
-        keep = t >= (watermark_ms * 1000 - span_us) if watermark_ms > 0 else np.ones(len(t), dtype=bool)
-        ids_a = np.asarray(ids, dtype="int64")
-        state.update((ids_a[keep].tolist(), t[keep].tolist(), r[keep].tolist()))
-        if len(t):
-            expire_ms = int(t.max() // 1000) + seconds * 1000 + 1
-            state.setTimeoutTimestamp(max(expire_ms, watermark_ms + 1))
+        held = [np.asarray(column, dtype="int64") for column in (state.get if state.exists else ([], [], []))]
+        fresh = [(pdf["attempt_id"], pdf["us"], np.where(pdf["own_part"] == part, 0, _NEVER)) for pdf in batches]
+        ids, times, reported = (np.concatenate([old, *new]).astype("int64") for old, new in zip(held, zip(*fresh)))
+        counts = _recount(times, seconds * 1_000_000)
+        emit = (counts > limit) & (counts > reported)
+        reported = np.where(emit, counts, reported)
+        state.update((ids.tolist(), times.tolist(), reported.tolist()))
+        state.setTimeoutTimestamp(max((int(part) + 1) * stretch * 1000, state.getCurrentWatermarkMs() + 1))
         if emit.any():
             yield pd.DataFrame({
-                "attempt_id": ids_a[emit],
+                "attempt_id": ids[emit],
                 "client_ip": ip,
-                "attempted_at": pd.to_datetime(t[emit], unit="us", utc=True),
-                "attempts_in_window": n[emit],
+                "attempted_at": pd.to_datetime(times[emit], unit="us", utc=True),
+                "attempts_in_window": counts[emit],
             })
 
     return step
 
 
 def excess_attempt_updates(stream: DataFrame, limit: int = LIMIT, seconds: int = SPAN_SECONDS,
-                           lateness: str = LATENESS) -> DataFrame:
+                           lateness: str = LATENESS, stretch: int = STRETCH_SECONDS) -> DataFrame:
+    """Attempts above `limit` in their trailing `seconds`, again whenever their count rises."""
+    us = F.unix_micros("attempted_at")
+    part_of = lambda time: F.floor(time / F.lit(stretch * 1_000_000))
     return (stream.withWatermark("attempted_at", lateness)
-            .groupBy("client_ip")
-            .applyInPandasWithState(make_step(limit, seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+            .select("attempt_id", "client_ip", "attempted_at", us.alias("us"), part_of(us).alias("own_part"),
+                    F.explode(F.sequence(part_of(us), part_of(us + (seconds * 1_000_000 - 1)))).alias("part"))
+            .groupBy("client_ip", "part")
+            .applyInPandasWithState(make_step(limit, seconds, stretch), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
 def start_stream_excess_attempts(spark: SparkSession, root: str, out: str, checkpoint: str,
-                                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                                 files_per_batch: int | None = None, available_now: bool = True,
+                                 stretch: int = STRETCH_SECONDS) -> StreamingQuery:
     """Start the audit stream over the `login_attempts` files under `root`."""
     source = stream_source(spark, root, "login_attempts", S.LOGIN_ATTEMPTS, files_per_batch)
-    writer = (excess_attempt_updates(source.select("attempt_id", "client_ip", "attempted_at"))
+    writer = (excess_attempt_updates(source.select("attempt_id", "client_ip", "attempted_at"), stretch=stretch)
               .writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(batch_writer(out)))

@@ -1,17 +1,21 @@
 """Streams equal their batch forms for any split into micro-batches, also
 after a stop and a restart from the checkpoint."""
 
+import datetime as dt
 import glob
 import itertools
 import os
 import shutil
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tally import schema as S
 from tally.functions.money import SUM_TYPE, BalanceRule
 from tally.operators.attempts import flag_excess_attempts
-from tally.streaming.attempts import read_flags, start_stream_excess_attempts
+from tally.streaming.attempts import make_step, read_flags, start_stream_excess_attempts
 from tally.streaming.balances import read_balances, start_stream_balances
 
 
@@ -56,19 +60,43 @@ def test_stream_balances_survives_a_restart(spark, sf0001, tmp_path):
     assert got == want
 
 
-def test_stream_login_audit_equals_batch(spark, sf0001, tmp_path):
+@pytest.mark.parametrize("stretch", [3600, 60, 25])
+def test_stream_login_audit_equals_batch(spark, sf0001, tmp_path, stretch):
     files = _split(spark, sf0001, "login_attempts", str(tmp_path), 3, "attempt_id")
     live = tmp_path / "live"
     table = str(live / "login_attempts.parquet")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    start = lambda: start_stream_excess_attempts(spark, str(live), out, ck, files_per_batch=1, stretch=stretch)
     _feed(files[:1], table)
-    start_stream_excess_attempts(spark, str(live), out, ck, files_per_batch=1).awaitTermination()
+    start().awaitTermination()
     _feed(files[1:], table)
-    start_stream_excess_attempts(spark, str(live), out, ck, files_per_batch=1).awaitTermination()
+    start().awaitTermination()
     got = {tuple(r) for r in read_flags(spark, out).collect()}
     batch = flag_excess_attempts(spark.read.schema(S.LOGIN_ATTEMPTS).parquet(f"{sf0001}/login_attempts.parquet"))
     want = {tuple(r) for r in batch.collect()}
-    assert got == want
+    assert got == want and want
+
+
+def test_a_busy_address_is_many_groups(spark):
+    """Made-up attempts: one address tries every ten seconds for five hours."""
+    t0 = dt.datetime(2026, 1, 1, 9, 30)
+    rows = [(i, "192.0.2.1", t0 + dt.timedelta(seconds=10 * i)) for i in range(1800)]
+    largest = []
+
+    class Once:
+        exists = hasTimedOut = False
+        update = staticmethod(lambda held: largest.append(len(held[0])))
+        setTimeoutTimestamp = staticmethod(lambda ms: None)
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+
+    us = np.array([int(r[2].replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 for r in rows])
+    table = pd.DataFrame({"attempt_id": [r[0] for r in rows], "us": us, "own_part": us // 3_600_000_000})
+    step, flags = make_step(5, 60, 3600), []
+    for part in range(table.own_part.min(), table.own_part.max() + 2):
+        mine = table[(table.own_part <= part) & ((table.us + 59_999_999) // 3_600_000_000 >= part)]
+        if len(mine):
+            flags += [f for out in step(("192.0.2.1", part), iter([mine]), Once) for f in out.attempt_id]
+    assert sorted(flags) == list(range(5, 1800)) and len(largest) == 6 and max(largest) <= 366
 
 
 def test_ingest_never_reuses_a_deleted_id(spark, tmp_path):
