@@ -10,8 +10,9 @@ parts such that equal ones always meet, and each part sorts its own.
 * Anchors that only one document has are dropped: their windows are unique.
 * Of the others, the text that an anchor's windows cover is compared by hash.
   That settles the inside of long copies, where it is equal as a whole.
-* Where it differs, as at the ends of a passage, it goes to the anchor's part,
-  which sorts the suffixes and reads from their order what has come before.
+* Where it differs, as at the ends of a passage, it goes to the anchor's part.
+  That sorts the suffixes and builds their longest-previous-factor array from
+  the nearest smaller documents before and after each.
 * An anchor with very many different texts, as at the ends of a passage that a
   third of all documents have, would fill its part. Its windows are dealt out
   one by one instead, each by a hash of all its bytes.
@@ -329,24 +330,59 @@ def _send_texts(length: int, groups: int):
     return send
 
 
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For every place, the nearest one before it with a smaller value, or -1.
+
+    Minima of blocks of 1, 2, 4, ... values are laid over each other. A place
+    climbs until a block left of it holds something smaller, then descends to it."""
+    levels = [values]
+    while len(levels[-1]) > 1:
+        low = levels[-1]
+        levels.append(np.minimum(low[0::2], np.append(low[1::2], low[-1:]) if len(low) % 2 else low[1::2]))
+    block, height = np.full(len(values), -1), np.zeros(len(values), dtype=np.int8)
+    climbing = np.arange(len(values))
+    for k, low in enumerate(levels):
+        left = (climbing >> k) - 1
+        found = (left % 2 == 0) & (low[left] < values[climbing])
+        block[climbing[found]], height[climbing[found]] = left[found], k
+        climbing = climbing[~found]
+    for k in range(len(levels) - 1, 0, -1):
+        falling = np.flatnonzero((height >= k) & (block >= 0))
+        right = 2 * block[falling] + 1
+        block[falling] = np.where(levels[k - 1][right] < values[falling], right, right - 1)
+    return block
+
+
+def previous_factors(suffixes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """The longest-previous-factor array of suffixes, given as rows of bytes:
+    with how many bytes each begins that a suffix of a smaller document begins
+    with too, at most the width of a row.
+
+    In suffix order the longest such match is with the nearest smaller document
+    before or after."""
+    width = suffixes.shape[1]
+    order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
+    suffixes, docs = suffixes[order], docs[order]
+    longest = np.zeros(len(docs), dtype=np.int64)
+    after = previous_smaller(docs[::-1])[::-1]
+    for near in (previous_smaller(docs), np.where(after < 0, -1, len(docs) - 1 - after)):
+        has = np.flatnonzero(near >= 0)
+        unequal = suffixes[has] != suffixes[near[has]]
+        match = np.where(unequal.any(axis=1), unequal.argmax(axis=1), width)
+        longest[has] = np.maximum(longest[has], match)
+    factors = np.empty_like(longest)
+    factors[order] = longest
+    return factors
+
+
 def earlier_windows(pieces: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For the suffixes starting in every piece: (piece, whether its longest
-    previous factor reaches `length`).
-
-    Suffixes are sorted by their first `length` bytes and then by document. In
-    that order the previous smaller document of a suffix is the nearest one
-    before it with a smaller doc_id; the match is long enough exactly if both
-    lie in one run of equal suffixes, which begins with the smallest document.
-    """
+    previous factor reaches `length`)."""
     count = pieces[:, -1].astype(np.int64)
     piece = np.repeat(np.arange(len(pieces)), count)
     start = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-    suffix = pieces[piece[:, None], start[:, None] + np.arange(length)].view(f"S{length}").ravel()
-    order = np.lexsort((docs[piece], suffix))
-    new = _runs(suffix[order])
-    earlier = np.zeros(len(piece), dtype=bool)
-    earlier[order] = docs[piece[order]] > _first_of_run(new, docs[piece[order]])
-    return piece, earlier
+    suffixes = np.lib.stride_tricks.sliding_window_view(pieces, length, axis=1)[piece, start]
+    return piece, previous_factors(suffixes, docs[piece]) >= length
 
 
 def _answer_texts(length: int, groups: int):

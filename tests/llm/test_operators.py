@@ -233,6 +233,17 @@ def test_repeated_passages_match_every_window(docs, empty, monkeypatch, most_tex
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_previous_factors_equal_plain_search():
+    rnd = np.random.RandomState(5)
+    for count in (0, 1, 2, 3, 17, 200):
+        suffixes, docs = rnd.randint(0, 3, (count, 6)).astype(np.uint8), rnd.randint(0, 40, count)
+        common = lambda i, j: next((k for k in range(6) if suffixes[i, k] != suffixes[j, k]), 6)
+        expected = [max((common(i, j) for j in range(count) if docs[j] < docs[i]), default=0) for i in range(count)]
+        assert repeats.previous_factors(suffixes, docs).tolist() == expected
+        smaller = [max((j for j in range(i) if docs[j] < docs[i]), default=-1) for i in range(count)]
+        assert repeats.previous_smaller(docs).tolist() == smaller
+
+
 def test_a_common_passage_fills_no_part():
     """Made-up texts that share a passage and differ on both sides of it."""
     rnd = random.Random(5)
