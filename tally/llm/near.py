@@ -24,8 +24,8 @@ BANDS = VALUES // BAND_VALUES
 
 # In a bucket, sorted by the rest of the signature, a document is compared with
 # so many before it. Of those alike enough the nearest is checked first; the
-# others only if that left the two documents apart. Buckets wider than that are
-# then compared in full, in blocks of so many documents.
+# others only if that left the two documents apart. In wider buckets, those who
+# share one of their rarest shingles are then compared, in blocks of so many.
 REACH = 64
 NEAREST = 1
 BLOCK = 1024
@@ -35,6 +35,9 @@ BLOCK = 1024
 # that a sketch is nearly the set itself.
 BINS = 512
 
+# Shingles are counted in so many bins, so the counts fit every task at any size.
+COUNTERS = 1 << 20
+
 # So many ids, of 8 bytes each, are sent to the texts; more meet them in a shuffle.
 FEW_IDS = 2_000_000
 
@@ -155,13 +158,14 @@ def _neighbours(share: float, nearest: int):
 
 def _block_pairs(share: float):
     """Pairs of alike documents in rows sorted by (key, block, visits): every
-    visitor of a block meets all documents of other groups that live there."""
+    visitor of a block meets the documents of other groups that live there, if
+    the smaller of the two is indexed under the key."""
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, living = None, []
         for batch in batches:
             place_of = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(3)], axis=1)
-            rows = [batch.column(i).to_numpy() for i in range(3, 6)]
-            rows.append(np.frombuffer(b"".join(batch.column(6).to_pylist()), dtype=np.uint8).reshape(-1, BINS))
+            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3, 7)]
+            rows.append(np.frombuffer(b"".join(batch.column(7).to_pylist()), dtype=np.uint8).reshape(-1, BINS))
             starts = np.flatnonzero(np.any(place_of[1:] != place_of[:-1], axis=1)) + 1
             for first, last in zip([0, *starts], [*starts, len(place_of)]):
                 here, visits = tuple(place_of[first, :2]), place_of[first, 2]
@@ -173,10 +177,11 @@ def _block_pairs(share: float):
                 if not living:
                     continue
                 living = [list(map(np.concatenate, zip(*living)))]
-                node, group, size, sketches = living[0]
-                for visitor, of_group, of_size, of_sketch in zip(*(column[first:last] for column in rows)):
+                node, group, size, indexed, sketches = living[0]
+                for visitor, of_group, of_size, of_index, of_sketch in zip(*(column[first:last] for column in rows)):
                     # Sets of too different sizes cannot be alike.
-                    near = np.flatnonzero((group != of_group) & (size >= share * of_size) & (of_size >= share * size))
+                    near = np.flatnonzero((group != of_group) & (size >= share * of_size) & (of_size >= share * size)
+                                          & np.where(size <= of_size, indexed, of_index))
                     _, use = alikeness(sketches[near], of_sketch, size[near] + of_size, share)
                     found = node[near[use]]
                     if len(found):
@@ -204,13 +209,18 @@ def _packed_sets(width: int):
     return pack
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
-    """Those (x, y) of `pairs` whose whole shingle sets are alike enough."""
-    named = cut_lineage(pairs.select(F.col("x").alias("doc_id")).union(pairs.select("y")).distinct())
+def _sets_of(docs: DataFrame, named: DataFrame, width: int) -> DataFrame:
+    """(node, shingles) of the documents whose doc_id is in `named`."""
+    named = cut_lineage(named.distinct())
     if named.count() <= FEW_IDS:
         named = F.broadcast(named)
-    sets = cut_lineage(docs.join(named, "doc_id", "left_semi").select("doc_id", "text")
+    return cut_lineage(docs.join(named, "doc_id", "left_semi").select("doc_id", "text")
                        .mapInArrow(_packed_sets(width), "node long, shingles binary"))
+
+
+def confirmed_links(docs: DataFrame, pairs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Those (x, y) of `pairs` whose whole shingle sets are alike enough."""
+    sets = _sets_of(docs, pairs.select(F.col("x").alias("doc_id")).union(pairs.select("y")), width)
     both = (pairs.join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("of_x")), "x")
             .join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("of_y")), "y"))
     common = F.col("common")
@@ -229,22 +239,66 @@ def _alike_pairs(members: DataFrame, percent: int, nearest: int) -> DataFrame:
                        .mapInArrow(_neighbours(percent / 100, nearest), "x long, y long").distinct())
 
 
-def _wide_bucket_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Distinct (x, y) like those of `_alike_pairs`, from buckets with more
-    documents than its reach, whatever their distance there.
-
-    A bucket's documents live in blocks. Those outside its largest group visit
-    every block, which covers all pairs of different groups; a bucket that is
-    one large group and a few others costs few visits."""
-    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"))
-    wide = (sizes.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("groups"),
-                                     F.max(F.struct("n", "group")).alias("largest"))
-            .filter((F.col("n") > REACH) & (F.col("groups") > 1))
-            .select("key", F.col("largest.group").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    rows = members.join(wide, "key")
-    columns = ["node", "group", "n_shingles", "sketch"]
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets hold a shingle of each bin."""
+    for batch in batches:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for value in batch.column(0):
+            counts += np.bincount(np.frombuffer(value.as_py(), "u8").astype(np.int64) % COUNTERS, minlength=COUNTERS)
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], names=["bin", "n"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, and how many of them index it.
+
+    With all sets in one order of shingles, two that have `percent` of their
+    union in common share a shingle among the first few of both: the smaller has
+    it among those that index it, the larger among all that are returned. The
+    more a set may differ from another, the more these are."""
+    size = len(shingles)
+    order = np.lexsort((shingles, counts[shingles.astype(np.int64) % len(counts)]))
+    most = size - -(-percent * size // 100) + 1
+    return shingles[order[:most]], size - -(-2 * percent * size // (100 + percent)) + 1
+
+
+def _file_under_rarest(counts: np.ndarray, percent: int):
+    """(key, node, indexed): every set under its rarest shingles, without those
+    that no other set has."""
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, value in zip(batch.column(0), batch.column(1)):
+                keys, index = rarest(np.frombuffer(value.as_py(), "u8"), counts, percent)
+                shared = counts[keys.astype(np.int64) % len(counts)] > 1
+                indexed = np.arange(len(keys)) < index
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[shared].view(np.int64)), pa.array(np.full(shared.sum(), node.as_py())),
+                     pa.array(indexed[shared])], names=["key", "node", "indexed"])
+    return file
+
+
+def _several_groups(members: DataFrame) -> DataFrame:
+    """Every key that indexes a document and has documents of several groups: how
+    many, the largest group, and whether fewer are indexed than are outside it."""
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n"), F.count_if("indexed").alias("indexed"))
+    return (sizes.groupBy("key").agg(F.sum("n").alias("of_key"), F.count("*").alias("groups"),
+                                     F.sum("indexed").alias("index"), F.max(F.struct("n", "group")).alias("largest"))
+            .filter("groups > 1 and index > 0")
+            .select("key", "of_key", F.col("largest.group").alias("largest"),
+                    (F.col("index") < F.col("of_key") - F.col("largest.n")).alias("few_indexed")))
+
+
+def _pairs_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Distinct (x, y) of documents in different groups that share a key, under
+    which the smaller is indexed, and whose sketches do not rule out `percent`.
+
+    A key's documents live in blocks. Either those that it indexes or those
+    outside its largest group visit every block, whichever are fewer: both cover
+    all such pairs."""
+    rows = members.join(_several_groups(members), "key").withColumn("blocks", F.ceil(F.col("of_key") / BLOCK))
+    columns = ["node", "group", "n_shingles", "indexed", "sketch"]
     living = rows.select("key", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(0).alias("visits"), *columns)
-    visiting = (rows.filter(F.col("group") != F.col("largest"))
+    visiting = (rows.filter(F.when(F.col("few_indexed"), F.col("indexed")).otherwise(F.col("group") != F.col("largest")))
                 .select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
                         F.lit(1).alias("visits"), *columns))
     return cut_lineage(living.unionByName(visiting).repartition("key", "block")
@@ -252,6 +306,27 @@ def _wide_bucket_pairs(members: DataFrame, percent: int) -> DataFrame:
                        .mapInArrow(_block_pairs(percent / 100), "x long, y long").distinct())
 
 
+def _wide_bucket_pairs(docs: DataFrame, members: DataFrame, percent: int, width: int) -> DataFrame:
+    """Distinct (x, y) like those of `_alike_pairs`, of documents in buckets wider
+    than its reach, whatever their distance there.
+
+    Such a bucket may be a template that thousands of documents fill in, each
+    too different from the others. What they have in common is frequent, so
+    they are filed under their rarest shingles instead, and hardly meet."""
+    wide = _several_groups(members.withColumn("indexed", F.lit(True))).filter(F.col("of_key") > REACH).select("key")
+    nodes = cut_lineage(members.join(wide, "key", "left_semi").select("node", "group", "n_shingles", "sketch")
+                        .dropDuplicates(["node"]))
+    sets = _sets_of(docs, nodes.select(F.col("node").alias("doc_id")), width)
+    counted = (sets.select("shingles").mapInArrow(_count_shingles, "bin long, n long")
+               .groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+    filed = cut_lineage(sets.mapInArrow(_file_under_rarest(counts, percent), "key long, node long, indexed boolean")
+                        .join(nodes.select("node", "group"), "node"))
+    met = filed.join(_several_groups(filed).select("key"), "key", "left_semi")
+    return _pairs_in_blocks(met.join(nodes.drop("group"), "node"), percent)
+
+
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups after further links."""
     return connected_components(links.unionByName(groups.select(F.col("node").alias("x"), F.col("component").alias("y"))))
@@ -269,8 +344,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     into bands; nodes equal in a band share a bucket. Inside a bucket nodes
     are sorted by the rest of their signatures, which puts the most alike side
     by side, and compared with those near them: n steps join a large group of n
-    copies. What is still apart in a bucket wider than that is then compared in
-    full. Every pair that may be alike enough is confirmed on the two whole
+    copies. What is still apart in buckets wider than that is then compared
+    wherever two nodes share one of their rarest runs, which all alike ones do. Every pair that may be alike enough is confirmed on the two whole
     sets, unless confirmed links already connect it.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group) and
@@ -295,7 +370,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     links = confirmed_links(docs, pairs, percent, width)
     groups = connected_components(links)
     for find in (lambda grouped: _alike_pairs(grouped, percent, REACH),
-                 lambda grouped: _wide_bucket_pairs(grouped, percent)):
+                 lambda grouped: _wide_bucket_pairs(docs, grouped, percent, width)):
         grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
         others = find(grouped).join(pairs, ["x", "y"], "left_anti")
         groups = _joined(groups, confirmed_links(docs, others, percent, width))

@@ -151,18 +151,56 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
-def test_a_wide_bucket_is_compared_in_full(spark, monkeypatch):
+def test_a_crowded_key_is_compared_in_full(spark, monkeypatch):
     """Made-up sketches: all differ but the first and the last, which the scan
     of near neighbours never brings together."""
     rnd = random.Random(8)
-    rows = [(1, i, i % 97, i % 97, 400, bytearray(rnd.randbytes(near.BINS))) for i in range(150)]
-    rows[149] = (1, 149, 149, 149, 400, rows[0][5])
-    rows[140] = (1, 140, 0, 0, 400, rows[0][5])  # already in the first one's group
-    members = spark.createDataFrame(rows, "key long, node long, rest long, group long, n_shingles long, sketch binary")
+    rows = [(1, i, i % 97, True, 400, bytearray(rnd.randbytes(near.BINS))) for i in range(150)]
+    rows[149] = (1, 149, 149, True, 400, rows[0][5])
+    rows[140] = (1, 140, 0, True, 400, rows[0][5])  # already in the first one's group
+    members = spark.createDataFrame(rows, "key long, node long, group long, indexed boolean, n_shingles long, sketch binary")
     monkeypatch.setattr(near, "BLOCK", 16)
-    found = {tuple(r) for r in near._wide_bucket_pairs(members, 85).collect()}
+    found = {tuple(r) for r in near._pairs_in_blocks(members, 85).collect()}
     assert found == {(0, 149), (140, 149)}
-    assert near._wide_bucket_pairs(members.filter("node < 60"), 85).count() == 0
+    assert near._pairs_in_blocks(members.filter("node < 60"), 85).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_alike_sets_share_one_of_their_rarest_shingles(percent):
+    rnd = np.random.RandomState(6)
+    counts = rnd.randint(1, 9, 64)
+    alike = 0
+    for _ in range(3000):
+        one = np.unique(rnd.randint(0, 1000, rnd.randint(1, 60))).astype(np.uint64)
+        other = np.unique(np.append(one[rnd.rand(len(one)) > 0.08], rnd.randint(0, 1000, rnd.randint(0, 5)))).astype(np.uint64)
+        small, large = sorted((one, other), key=len)
+        common = len(np.intersect1d(small, large))
+        if len(small) and 100 * common >= percent * (len(small) + len(large) - common):
+            alike += 1
+            keys, index = near.rarest(small, counts, percent)
+            assert np.isin(keys[:index], near.rarest(large, counts, percent)[0]).any()
+    assert alike > 1000
+
+
+def test_documents_filled_into_a_template_hardly_meet(spark, monkeypatch):
+    """Made-up documents with 400 words in common and 60 of their own; two of
+    them differ in two words only."""
+    rnd = random.Random(12)
+    template = [f"t{i}" for i in range(400)]
+    texts = [" ".join(template + [f"w{rnd.randrange(10**9)}" for _ in range(60)]) for _ in range(300)]
+    texts.append(" ".join(texts[5].split(" ")[:-2] + ["an", "end"]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met = []
+    in_blocks = near._pairs_in_blocks
+    monkeypatch.setattr(near, "_pairs_in_blocks", lambda members, percent: met.append(members.count()) or in_blocks(members, percent))
+    groups = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(table, 85).collect()}
+    assert groups == {**{i: i for i in range(300)}, 300: 5}
+    assert met[0] < 300
+
+    # The same if no scan of neighbours has found the pair before.
+    nodes = [(1, i, i, 456, bytearray(near.BINS)) for i in range(301)]
+    members = spark.createDataFrame(nodes, "key long, node long, group long, n_shingles long, sketch binary")
+    assert (5, 300) in {tuple(r) for r in near._wide_bucket_pairs(table, members, 85, 5).collect()}
 
 
 def test_a_small_bucket_is_never_cut(spark):
