@@ -242,9 +242,8 @@ def _alike_pairs(members: DataFrame, percent: int, nearest: int) -> DataFrame:
 def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many sets hold a shingle of each bin."""
     for batch in batches:
-        counts = np.zeros(COUNTERS, dtype=np.int64)
-        for value in batch.column(0):
-            counts += np.bincount(np.frombuffer(value.as_py(), "u8").astype(np.int64) % COUNTERS, minlength=COUNTERS)
+        shingles = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint64)
+        counts = np.bincount(shingles.astype(np.int64) % COUNTERS, minlength=COUNTERS)
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], names=["bin", "n"])
 
