@@ -41,6 +41,13 @@ COUNTERS = 1 << 20
 # So many ids, of 8 bytes each, are sent to the texts; more meet them in a shuffle.
 FEW_IDS = 2_000_000
 
+# A set that more than one in so many documents has is sent to all tasks. There
+# are never more of them than this.
+COMMON_SETS = 1000
+
+# The two hashes that stand for a document's whole shingle set.
+SET = ["set_a", "set_b"]
+
 _draw = np.random.RandomState(7)
 _FACTOR = _draw.randint(0, 2**31, PERMUTATIONS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _draw.randint(0, 2**31, PERMUTATIONS).astype(np.uint32)
@@ -331,6 +338,14 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(links.unionByName(groups.select(F.col("node").alias("x"), F.col("component").alias("y"))))
 
 
+def _with_set(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every document with the columns of its set. A set that many documents have
+    is taken to them, so that they stay spread over all tasks."""
+    common = F.broadcast(sets.filter(F.col("n_docs") > signed.count() / COMMON_SETS))
+    return (signed.join(common, SET)
+            .unionByName(signed.join(common, SET, "left_anti").join(sets, SET)))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: str = "text") -> DataFrame:
     """The group of near-duplicates every document belongs to.
 
@@ -344,8 +359,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     are sorted by the rest of their signatures, which puts the most alike side
     by side, and compared with those near them: n steps join a large group of n
     copies. What is still apart in buckets wider than that is then compared
-    wherever two nodes share one of their rarest runs, which all alike ones do. Every pair that may be alike enough is confirmed on the two whole
-    sets, unless confirmed links already connect it.
+    wherever two nodes share one of their rarest runs, which all alike ones do.
+    Every pair that may be alike enough is confirmed on the two whole sets,
+    unless confirmed links already connect it.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group) and
     kept (whether that is the document itself). Texts that are null or have no
@@ -356,9 +372,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
     docs = docs.select("doc_id", F.col(text).alias("text"))
     signed = cut_lineage(docs.mapInArrow(
         _sign(width), "doc_id long, n_shingles long, set_a long, set_b long, marks binary, sketch binary, keys array<long>"))
-    one = ["set_a", "set_b"]
-    classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*one).agg(F.min("doc_id").alias("node"))
-    nodes = signed.join(classes, one).filter("doc_id = node").select("node", "n_shingles", "marks", "sketch", "keys")
+    classes = signed.groupBy(*SET).agg(F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("node"),
+                                       F.count("*").alias("n_docs"))
+    # The id is part of the key, so documents with equal sets do not meet in one task.
+    nodes = (signed.withColumnRenamed("doc_id", "node").join(classes, [*SET, "node"])
+             .select("node", "n_shingles", "marks", "sketch", "keys"))
     placed = nodes.select("node", F.posexplode("keys").alias("band", "key"))
     shared = placed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     rest = F.concat(F.substring("marks", F.col("band") * BAND_VALUES + 1, F.lit(VALUES)),
@@ -374,9 +392,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, text: st
         others = find(grouped).join(pairs, ["x", "y"], "left_anti")
         groups = _joined(groups, confirmed_links(docs, others, percent, width))
         pairs = pairs.unionByName(others)
-    component = F.coalesce("component", "node", "doc_id")
+    groups_of_sets = cut_lineage(classes.join(groups, "node", "left")
+                                 .select(*SET, "n_docs", F.coalesce("component", "node").alias("component")))
+    component = F.coalesce("component", "doc_id")
     known = F.col("doc_id").isNotNull()
-    return (signed.select("doc_id", "n_shingles", *one).join(classes, one, "left").join(groups, "node", "left")
+    return (_with_set(signed.select("doc_id", "n_shingles", *SET), groups_of_sets)
             .select("doc_id", "n_shingles", F.when(known, component).alias("component_id"),
                     (~known | F.col("doc_id").eqNullSafe(component)).alias("kept")))
 

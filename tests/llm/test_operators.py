@@ -138,7 +138,9 @@ def _shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, empty):
+@pytest.mark.parametrize("common_sets", [4, 1000])
+def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch, common_sets):
+    monkeypatch.setattr(near, "COMMON_SETS", common_sets)
     sets = {r[0]: _shingles(r[1]) for r in _rows()}
     group = {i: i for i in sets}
     for i in sets:
