@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tally.llm import bpe, exact, language, lines, mixing, near, quality, repeats, shards, urls
+from tally.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, hash string, size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -273,6 +274,17 @@ def test_repeated_passages_match_every_window(docs, empty, monkeypatch, most_tex
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_passages_need_no_more_than_a_step_of_disk(spark, docs, monkeypatch):
+    """In rounds the result is the same, and of all steps only the last one's rows stay."""
+    whole = sorted(map(tuple, repeats.remove_repeats(docs).collect()))
+    monkeypatch.setattr(repeats, "ROUND_BYTES", 1)
+    lineage = os.path.join(shared_dir(spark).removeprefix("file:"), "tally", "lineage")
+    before = set(os.listdir(lineage))
+    in_rounds = repeats.remove_repeats(docs)
+    assert len(set(os.listdir(lineage)) - before) == 1
+    assert sorted(map(tuple, in_rounds.collect())) == whole
+
+
 def test_previous_factors_equal_plain_search():
     rnd = np.random.RandomState(5)
     for count in (0, 1, 2, 3, 17, 200):
