@@ -116,3 +116,14 @@ def test_json_timestamps_truncate_to_milliseconds(spark):
     from tally.operators.export import json_timestamp
     df = spark.createDataFrame([(dt.datetime(2026, 3, 4, 5, 6, 7, 999999),)], "t timestamp_ntz")
     assert df.select(json_timestamp(F.col("t"))).first()[0] == '"2026-03-04T05:06:07.999Z"'
+
+
+def test_json_files_are_compressed_and_read_back_whole(spark, tmp_path):
+    # Made-up rows with one description.
+    ledger = small_ledger(spark, transactions=[(i, 1, None, "expense", D("1.50"), "Rent, \u00e9t\u00e9", DAY, T0)
+                                               for i in range(2000)])
+    io.export_json(ledger, str(tmp_path / "lines"))
+    want = sorted(r.line for r in transaction_json(enrich_transactions(ledger)).collect())
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "lines")).collect()) == want
+    size = sum(f.stat().st_size for f in (tmp_path / "lines").glob("part-*"))
+    assert size < sum(len(line) for line in want) / 4
