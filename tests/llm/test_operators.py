@@ -440,3 +440,22 @@ def test_short_pieces_are_encoded_side_by_side_as_merging_would():
     for text in texts:
         ids = np.concatenate([np.zeros(0, np.int32), *tokenizer.encode(text)]).tolist()
         assert ids == [i for piece in bpe.PIECE.findall(text) for i in tokenizer.merges.merge(piece.encode())]
+
+
+def test_anchors_name_the_text_they_lie_in():
+    # Made-up texts: short, empty and long ones, over more than one block.
+    sizes = np.array([0, 60, 0, 0, 49, repeats.BLOCK, 50, 0, 300, 0])
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    text = np.random.RandomState(4).randint(97, 101, offsets[-1]).astype(np.uint8)
+    windows = np.zeros(len(sizes), dtype=int)
+    for _, row, first, last in repeats.anchors(text, offsets, 50):
+        assert (offsets[row] <= first).all() and (last + 50 <= offsets[row + 1]).all()
+        np.add.at(windows, row, last - first + 1)
+    assert windows.tolist() == np.maximum(sizes - 49, 0).tolist()
+
+
+def test_known_values_are_found_exactly():
+    known = np.array([1, 5, 2**63, 2**64 - 1], dtype=np.uint64)
+    values = np.array([0, 1, 5, 2**63 + 1, 2**63, 2**64 - 2, 2**64 - 1], dtype=np.uint64)
+    assert repeats._among(values, known).tolist() == np.isin(values, known).tolist()
+    assert not repeats._among(values, known[:0]).any()
