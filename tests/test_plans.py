@@ -7,6 +7,7 @@ import pytest
 
 from tally.operators import reports as R
 from tally.operators import views as V
+from tally.operators.load import distinct_rows
 from tally.plans.common import open_ledger
 from tally.plans.reports import suite
 
@@ -75,3 +76,21 @@ def test_account_filter_reaches_the_scan_below_the_windows(ledger):
     text = plan_text(R.running_balance(ledger, 4))
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
     assert pushed and all("EqualTo(account_id,4)" in p for p in pushed)
+
+
+def test_a_load_shuffles_whole_rows_once(spark, ledger):
+    """Both sides of the join take the rows as they were dealt out by id."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(distinct_rows(ledger.transactions))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = re.findall(r"Arguments: hashpartitioning\((.*?)\)", text)
+    assert len(shuffles) == 2 and all(re.fullmatch(r"id#\d+L, \d+", keys) for keys in shuffles), shuffles
+
+
+def test_rows_of_one_id_are_counted(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "a"), (None, "b")]
+    found = distinct_rows(spark.createDataFrame(rows, "id long, name string")).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        (1, "a", 1), (2, "a", 2), (2, "b", 2), (None, "a", None), (None, "b", None)]
