@@ -1,13 +1,14 @@
 """The login-limit audit over the login log read as a stream.
 
-An address is split by time into stretches, each a group of its own, so a busy
-address spreads over many tasks and none holds its whole history. An attempt
+Attempts are split by time into stretches and, within each, by address into
+shares. Each share of a stretch is a group: a busy address spreads over many
+tasks, and quiet ones are counted together instead of one by one. An attempt
 within one span of a stretch's end is also copied into the next stretch, where
 it is counted but never reported; so every trailing span is complete in its group.
 
-State per group holds its attempts (id and time) and the count last reported for
+State per group holds its attempts (id, address and time) and the count last reported for
 each. Each micro-batch adds the new attempts, recounts every held attempt over
-its trailing span (sorted times and a binary search), and reports those whose
+its address's trailing span (sorted times and a binary search), and reports those whose
 count is above the limit and changed. A late attempt raises the counts of later
 ones, which are then reported again; the latest report per attempt is the result.
 Once the event-time watermark, `lateness` behind the newest attempt, has passed a
@@ -30,15 +31,22 @@ from tally.operators.attempts import LIMIT, SPAN_SECONDS
 from tally.streaming.sinks import batch_writer, latest_per_key, stream_source
 
 OUTPUT_SCHEMA = "attempt_id long, client_ip string, attempted_at timestamp, attempts_in_window long"
-STATE_SCHEMA = "ids array<long>, times array<long>, reported array<long>"
+STATE_SCHEMA = "ids array<long>, ips array<string>, times array<long>, reported array<long>"
 LATENESS = "15 minutes"
 STRETCH_SECONDS = 3600
+# Groups that the addresses of a stretch are dealt into.
+SHARES = 8
 
 # What a copied attempt counts as reported with: no count is above it.
 _NEVER = np.iinfo(np.int64).max
 
 
-def _recount(times: np.ndarray, span_us: int) -> np.ndarray:
+def _recount(ips: np.ndarray, times: np.ndarray, span_us: int) -> np.ndarray:
+    """For each attempt, those of its address in the span that ends with it."""
+    address = pd.factorize(ips, use_na_sentinel=False)[0].astype("int64")
+    # One time line on which addresses follow each other, more than a span apart.
+    times = times - times.min()
+    times = times + address * (times.max() + span_us + 1)
     order = np.argsort(times, kind="stable")
     st = times[order]
     upto = np.searchsorted(st, st, side="right")
@@ -49,23 +57,29 @@ def _recount(times: np.ndarray, span_us: int) -> np.ndarray:
 
 
 def make_step(limit: int, seconds: int, stretch: int):
+    """The step of a group. Its key is a share of the addresses, told apart by a
+    column `client_ip`, or without that column a single address; and the stretch."""
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ip, part = key
+        share, part = key
         if state.hasTimedOut:
             state.remove()
             return
-        held = [np.asarray(column, dtype="int64") for column in (state.get if state.exists else ([], [], []))]
-        fresh = [(pdf["attempt_id"], pdf["us"], np.where(pdf["own_part"] == part, 0, _NEVER)) for pdf in batches]
-        ids, times, reported = (np.concatenate([old, *new]).astype("int64") for old, new in zip(held, zip(*fresh)))
-        counts = _recount(times, seconds * 1_000_000)
+        held = state.get if state.exists else ([], [], [], [])
+        fresh = [(pdf["attempt_id"], np.broadcast_to(pdf.get("client_ip", share), len(pdf)), pdf["us"],
+                  np.where(pdf["own_part"] == part, 0, _NEVER))
+                 for pdf in batches]
+        ids, ips, times, reported = (
+            np.concatenate([np.asarray(old, dtype=kind), *[np.asarray(column, dtype=kind) for column in new]])
+            for kind, old, new in zip(("int64", object, "int64", "int64"), held, zip(*fresh)))
+        counts = _recount(ips, times, seconds * 1_000_000)
         emit = (counts > limit) & (counts > reported)
         reported = np.where(emit, counts, reported)
-        state.update((ids.tolist(), times.tolist(), reported.tolist()))
+        state.update((ids.tolist(), ips.tolist(), times.tolist(), reported.tolist()))
         state.setTimeoutTimestamp(max((int(part) + 1) * stretch * 1000, state.getCurrentWatermarkMs() + 1))
         if emit.any():
             yield pd.DataFrame({
                 "attempt_id": ids[emit],
-                "client_ip": ip,
+                "client_ip": ips[emit],
                 "attempted_at": pd.to_datetime(times[emit], unit="us", utc=True),
                 "attempts_in_window": counts[emit],
             })
@@ -81,7 +95,8 @@ def excess_attempt_updates(stream: DataFrame, limit: int = LIMIT, seconds: int =
     return (stream.withWatermark("attempted_at", lateness)
             .select("attempt_id", "client_ip", "attempted_at", us.alias("us"), part_of(us).alias("own_part"),
                     F.explode(F.sequence(part_of(us), part_of(us + (seconds * 1_000_000 - 1)))).alias("part"))
-            .groupBy("client_ip", "part")
+            .withColumn("share", F.pmod(F.xxhash64("client_ip"), F.lit(SHARES)))
+            .groupBy("share", "part")
             .applyInPandasWithState(make_step(limit, seconds, stretch), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
                                     GroupStateTimeout.EventTimeTimeout))
 

@@ -99,6 +99,21 @@ def test_a_busy_address_is_many_groups(spark):
     assert sorted(flags) == list(range(5, 1800)) and len(largest) == 6 and max(largest) <= 366
 
 
+def test_quiet_addresses_are_counted_together_but_apart():
+    """Made-up attempts: two addresses in one group, four and seven tries in a minute."""
+    class Once:
+        exists = hasTimedOut = False
+        update = staticmethod(lambda held: None)
+        setTimeoutTimestamp = staticmethod(lambda ms: None)
+        getCurrentWatermarkMs = staticmethod(lambda: 0)
+
+    ips = ["192.0.2.1", "192.0.2.2"] * 4 + ["192.0.2.2"] * 3
+    table = pd.DataFrame({"attempt_id": range(11), "client_ip": ips, "us": np.arange(11) * 1_000_000, "own_part": 0})
+    found = pd.concat(make_step(5, 60, 3600)((3, 0), iter([table]), Once))
+    assert found[["attempt_id", "client_ip", "attempts_in_window"]].values.tolist() == [
+        [9, "192.0.2.2", 6], [10, "192.0.2.2", 7]]
+
+
 def test_ingest_never_reuses_a_deleted_id(spark, tmp_path):
     import datetime as dt
     import json
